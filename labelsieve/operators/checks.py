@@ -77,17 +77,27 @@ def expect_columns_ordered_expr(names: Column, column_list: list[str]) -> Column
     return _result("expect_columns_ordered", None, ok, F.array_join(names, ","))
 
 
-def expect_not_null(columns: list[str], column: str) -> Column:
-    """Passes when ``column`` has no NULL; blank strings and empty tables pass."""
+def _rows(where: Column | None) -> Column:
+    return F.count(F.lit(1)) if where is None else F.count_if(where)
+
+
+def expect_not_null(columns: list[str], column: str, where: Column | None = None) -> Column:
+    """Passes when ``column`` has no NULL; blank strings and empty tables pass.
+
+    With ``where``, only rows meeting it are examined.
+    """
     if column not in columns:
         return _result("expect_not_null", column, F.lit(False))
-    unexpected = F.count_if(F.col(column).isNull())
-    return _result("expect_not_null", column, unexpected == 0, None, F.count(F.lit(1)), unexpected)
+    is_null = F.col(column).isNull()
+    unexpected = F.count_if(is_null if where is None else where & is_null)
+    return _result("expect_not_null", column, unexpected == 0, None, _rows(where), unexpected)
 
 
-def expect_row_count_between(min_value: int | None = None, max_value: int | None = None) -> Column:
+def expect_row_count_between(
+    min_value: int | None = None, max_value: int | None = None, where: Column | None = None
+) -> Column:
     """Passes when min_value <= row count <= max_value (either bound optional)."""
-    return row_count_between(F.count(F.lit(1)), min_value, max_value)
+    return row_count_between(_rows(where), min_value, max_value)
 
 
 def row_count_between(count: Column, min_value: int | None, max_value: int | None) -> Column:
@@ -152,8 +162,9 @@ def load_suite(suites: DataFrame, suite_name: str) -> list[Check]:
     return suite_from_rows(rows)
 
 
-def compile_check(c: Check, schema: T.StructType) -> Column:
-    """The result struct of one check on a table with ``schema``."""
+def compile_check(c: Check, schema: T.StructType, where: Column | None = None) -> Column:
+    """The result struct of one check on a table with ``schema``; counting
+    checks see only rows meeting ``where`` when it is given."""
     cols = schema.fieldNames()
     p = c.params
     if c.check == "expect_columns_ordered":
@@ -161,9 +172,9 @@ def compile_check(c: Check, schema: T.StructType) -> Column:
     if c.check == "require_columns":
         return require_columns(cols, p.get("columns", [c.column_name]), c.column_name)
     if c.check == "expect_not_null":
-        return expect_not_null(cols, c.column_name)
+        return expect_not_null(cols, c.column_name, where)
     if c.check == "expect_row_count_between":
-        return expect_row_count_between(p.get("min_value"), p.get("max_value"))
+        return expect_row_count_between(p.get("min_value"), p.get("max_value"), where)
     if c.check == "expect_column_type":
         return expect_column_type(schema, c.column_name, p.get("type_", "str"))
     raise ValueError(f"check {c.check!r} needs more than one table")
@@ -175,14 +186,13 @@ def _is_aggregate_check(c: Check, schema: T.StructType) -> bool:
     return c.check == "expect_not_null" and c.column_name in schema.fieldNames()
 
 
-def suite_results_expr(suite: list[Check], schema: T.StructType) -> Column:
+def suite_results_expr(suite: list[Check], schema: T.StructType, where: Column | None = None) -> Column:
     """An array of (position, result fields...) structs for the whole suite."""
-    return F.array(
-        *[
-            F.struct(F.lit(c.position).cast("int").alias("position"), *[compile_check(c, schema)[f].alias(f) for f in CHECK_FIELDS])
-            for c in suite
-        ]
-    )
+    items = []
+    for c in suite:
+        r = compile_check(c, schema, where)
+        items.append(F.struct(F.lit(c.position).cast("int").alias("position"), *[r[f].alias(f) for f in CHECK_FIELDS]))
+    return F.array(*items)
 
 
 def validate_suite(df: DataFrame, suite: list[Check]) -> DataFrame:
@@ -195,6 +205,23 @@ def validate_suite(df: DataFrame, suite: list[Check]) -> DataFrame:
     return base.select(F.inline("r"))
 
 
+def validate_suite_stages(df: DataFrame, suite: list[Check], stages: dict[str, Column]) -> DataFrame:
+    """``validate_suite`` on several row subsets of one table, from one scan.
+
+    ``stages`` maps a stage name to the predicate selecting its rows. Columns:
+    stage, position and the result fields.
+    """
+    per_stage = [
+        F.struct(F.lit(name).alias("stage"), suite_results_expr(suite, df.schema, where).alias("r"))
+        for name, where in stages.items()
+    ]
+    return (
+        df.agg(F.array(*per_stage).alias("s"))
+        .select(F.inline("s"))
+        .select("stage", F.inline("r"))
+    )
+
+
 def validate_suite_by(df: DataFrame, group: str, suite: list[Check]) -> DataFrame:
     """``validate_suite`` on each group of ``group`` separately, in one aggregate."""
     data = df.drop(group)
