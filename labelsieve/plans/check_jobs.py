@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelsieve.functions.text import WHITESPACE_CLASS, kept_by_blank
+from labelsieve.functions.text import kept_by_blank
 from labelsieve.operators import checks
+from labelsieve.plans._sql import KEPT_SQL
 from labelsieve.operators.deliveries import EXPECTED_COLUMNS, manifest_header_names
 from labelsieve.sources import tables
 from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers
@@ -20,7 +21,6 @@ from labelsieve.sources.tables import LABEL_COLUMNS
 STRICT_SUITE = "labels_strict"
 LANDING_SUITE = "labels_landing"
 
-_KEPT_SQL = f"(ImageID IS NOT NULL AND regexp_matches(ImageID, '[^{WHITESPACE_CLASS}]'))"
 # Header names of each CSV delivery, for the reference SQL: one BOM removed,
 # then split on commas (the delivered headers hold no quoted names).
 _NAMES_SQL = "string_split(regexp_replace(header, '^' || chr(65279), ''), ',')"
@@ -164,7 +164,7 @@ SUITE_ON_RAW_AND_CLEAN_SQL = (
     "SELECT 'raw' AS stage, * FROM ("
     + _STRICT_ROWS_SQL.format(from_="FROM label_rows", where="true")
     + ") UNION ALL SELECT 'clean' AS stage, * FROM ("
-    + _STRICT_ROWS_SQL.format(from_="FROM label_rows", where=f"coalesce({_KEPT_SQL}, false)")
+    + _STRICT_ROWS_SQL.format(from_="FROM label_rows", where=f"coalesce({KEPT_SQL}, false)")
     + ")"
 )
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelsieve.functions.text import NA_TOKENS, WHITESPACE_CLASS, kept_by_blank
+from labelsieve.functions.text import WHITESPACE_CLASS, kept_by_blank
 from labelsieve.operators import cleaning, stats
+from labelsieve.plans._sql import KEPT_SQL, NA_LIST_SQL, NON_BLANK_SQL
 from labelsieve.sources import tables
 from labelsieve.sources.tables import LABEL_COLUMNS, LABEL_ROW_COLUMNS
 
-_NON_BLANK_SQL = "[^" + WHITESPACE_CLASS + "]"
-_KEPT_SQL = f"(ImageID IS NOT NULL AND regexp_matches(ImageID, '{_NON_BLANK_SQL}'))"
-_NA_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+_NON_BLANK_SQL = NON_BLANK_SQL
+_KEPT_SQL = KEPT_SQL
+_NA_LIST_SQL = NA_LIST_SQL
 _WS_EDGE_SQL = f"'^[{WHITESPACE_CLASS}]|[{WHITESPACE_CLASS}]$'"
 
 
