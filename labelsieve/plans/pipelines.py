@@ -26,6 +26,7 @@ row-number limit that Spark applies inside each task before the shuffle.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,7 @@ from labelsieve.sources import tables
 from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers, read_delivered_csv
 from labelsieve.sources.tables import LABEL_COLUMNS
 from labelsieve.workspace import (
+    broadcast_if_small,
     new_run_id,
     path_exists,
     refuse_overlap,
@@ -276,58 +278,77 @@ def run_typed_etl(
 
     Each file's columns get their inferred types and NA tokens become NULL;
     rows whose key is then NULL are dropped and the rest written as Parquet to
-    ``<output_root>/<layout>/run_id=<id>``. Files sharing a column layout and
-    types are written together in one job. Each run's output is read back and
-    its count reconciled with the kept count; a mismatch only warns.
+    ``<output_root>/layout_<n>/run_id=<id>``. Files with the same column names
+    and types share a layout and are written together.
+
+    The records are parsed once into a staging table partitioned by layout, so
+    each layout's write reads only its own partition: the input is scanned a
+    fixed number of times however many layouts there are. Each run's output is
+    read back and its count reconciled with the kept count; a mismatch only
+    warns.
     """
     prefix = new_run_id("parquet")
-    types = infer_column_types(files, lines)
-    layouts = types.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("layout")
+    layouts = (
+        infer_column_types(files, lines)
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("layout"))
     )
-    has_key = F.exists("layout", lambda s: s["column_name"] == F.lit(key))
-    layouts = layouts.withColumns({"has_key": has_key, "layout_key": F.to_json("layout")})
+    key_at = F.array_position(F.transform("layout", lambda c: c["column_name"]), F.lit(key))
+    layouts = layouts.withColumns(
+        {"has_key": key_at > 0, "key_pos": key_at.cast("int"), "layout_key": F.to_json("layout")}
+    )
+    layouts.write.parquet(f"{output_root}/layouts")
+    layouts = spark.read.parquet(f"{output_root}/layouts")
+
+    # A handful of header variants and type combinations, not one per file.
+    distinct_layouts = layouts.where("has_key").select("layout_key", "layout").distinct().orderBy("layout_key").collect()
+    layout_ids = spark.createDataFrame(
+        [(r["layout_key"], i) for i, r in enumerate(distinct_layouts)], "layout_key string, layout_idx int"
+    )
+    keyed = layouts.where("has_key").join(F.broadcast(layout_ids), "layout_key").select("file_id", "layout_idx", "key_pos")
 
     hdr = csv_headers(files).select("file_id", "n_names")
     plan = plan_headers(hdr, F.col("n_names"))
-    recs = non_empty_records(lines).join(plan.headers.select("file_id"), "file_id", "left_semi")
-    parsed = recs.select("file_id", "line_no", record_values("text", plan.width).alias("vals"))
-
-    counts_parts, written = [], []
-    # One write per distinct column layout: a handful of header variants, not one per file.
-    distinct_layouts = layouts.where("has_key").select("layout_key", "layout").distinct().collect()
-    for i, row in enumerate(distinct_layouts):
-        layout = row["layout"]
-        ids = layouts.where(F.col("layout_key") == F.lit(row["layout_key"])).select("file_id")
+    stage_path = f"{output_root}/staging"
+    (
+        non_empty_records(lines)
+        .join(broadcast_if_small(keyed), "file_id")
+        .select("layout_idx", "file_id", "line_no", "key_pos", record_values("text", plan.width).alias("vals"))
+        .write.partitionBy("layout_idx")
+        .parquet(stage_path)
+    )
+    staged = spark.read.parquet(stage_path)
+    key_value = na_to_null(value_at(F.col("vals"), F.col("key_pos")))
+    counts = staged.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("initial_count"), F.count_if(key_value.isNotNull()).alias("transformed_count")
+    )
+
+    def write_layout(i: int) -> str:
         cols = [
             _typed(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["inferred_type"]).alias(c["column_name"])
-            for c in layout
+            for c in distinct_layouts[i]["layout"]
         ]
-        typed_rows = parsed.join(ids, "file_id", "left_semi").select(
-            "file_id", _per_file_run_ids(prefix).alias("run_id"), *cols
-        )
-        keep = F.col(key).isNotNull()
+        typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *cols)
         dest = f"{output_root}/layout_{i}"
-        sinks.versioned_sink_many(typed_rows.where(keep).drop("file_id"), dest)
-        written.append(dest)
-        counts_parts.append(
-            typed_rows.groupBy("file_id", "run_id").agg(
-                F.count(F.lit(1)).alias("initial_count"), F.count_if(keep).alias("transformed_count")
-            )
-        )
+        sinks.versioned_sink_many(typed_rows.where(F.col(key).isNotNull()), dest)
+        return dest
 
-    back_parts = [
-        sinks.read_history(spark, dest).groupBy("run_id").agg(F.count(F.lit(1)).alias("validated_count"))
-        for dest in written
-    ]
-    empty_counts = "file_id bigint, run_id string, initial_count bigint, transformed_count bigint"
-    counts = _union_all(spark, counts_parts, empty_counts)
-    back = _union_all(spark, back_parts, "run_id string, validated_count bigint")
+    # Each layout reads only its own staging partition; the writes are
+    # independent jobs, submitted together so the cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(distinct_layouts)))) as pool:
+        written = list(pool.map(write_layout, range(len(distinct_layouts))))
+
+    back = _union_all(
+        spark,
+        [sinks.read_history(spark, dest).select("run_id") for dest in written],
+        "run_id string",
+    ).groupBy("run_id").agg(F.count(F.lit(1)).alias("validated_count"))
 
     type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
     ok = F.col("has_key")
     report = (
-        layouts.join(counts, "file_id", "left")
+        layouts.withColumn("run_id", _per_file_run_ids(prefix))
+        .join(counts, "file_id", "left")
         .join(back, "run_id", "left")
         .select(
             "file_id",
