@@ -17,8 +17,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a lookup side may have to be broadcast to every task;
+# lookup rows here are a file id and a few short names, so about 20 MB at most.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
