@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from labelsieve.functions.csvtext import record_values, value_at
 from labelsieve.functions.text import kept_by_blank, kept_by_null, na_to_null
 from labelsieve.operators import checks, stats
-from labelsieve.operators.deliveries import infer_column_types, manifest_header_names
+from labelsieve.operators.deliveries import infer_column_types, manifest_header_names, typed_value
 from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
 from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers, read_delivered_csv
@@ -261,16 +261,6 @@ UNION ALL SELECT 5, 'expect_column_type', 'LabelName', true, 'string', NULL, NUL
 UNION ALL SELECT 6, 'expect_column_type', 'Confidence', true, 'string', NULL, NULL"""
 
 
-def _typed(value: F.Column, inferred_type: str) -> F.Column:
-    """A text value cast to its inferred type (spaces and tabs around numbers
-    are ignored; the patterns have already guaranteed the cast succeeds)."""
-    if inferred_type in ("bigint", "double"):
-        return F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "").try_cast(inferred_type)
-    if inferred_type == "boolean":
-        return value.try_cast("boolean")
-    return value
-
-
 def run_typed_etl(
     spark: SparkSession, files: DataFrame, lines: DataFrame, output_root: str, key: str = KEY
 ) -> DataFrame:
@@ -325,7 +315,7 @@ def run_typed_etl(
 
     def write_layout(i: int) -> str:
         cols = [
-            _typed(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["inferred_type"]).alias(c["column_name"])
+            typed_value(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["inferred_type"]).alias(c["column_name"])
             for c in distinct_layouts[i]["layout"]
         ]
         typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *cols)
