@@ -16,9 +16,6 @@ from labelsieve.plans._sql import KEPT_SQL, NA_LIST_SQL, NON_BLANK_SQL
 from labelsieve.sources import tables
 from labelsieve.sources.tables import LABEL_COLUMNS, LABEL_ROW_COLUMNS
 
-_NON_BLANK_SQL = NON_BLANK_SQL
-_KEPT_SQL = KEPT_SQL
-_NA_LIST_SQL = NA_LIST_SQL
 _WS_EDGE_SQL = f"'^[{WHITESPACE_CLASS}]|[{WHITESPACE_CLASS}]$'"
 
 
@@ -45,8 +42,8 @@ def filter_stats(spark: SparkSession, root: str) -> DataFrame:
 
 FILTER_STATS_SQL = f"""
 SELECT count(*) AS initial_count,
-       count(*) FILTER (WHERE {_KEPT_SQL}) AS transformed_count,
-       count(*) FILTER (WHERE NOT {_KEPT_SQL}) AS filtered_count
+       count(*) FILTER (WHERE {KEPT_SQL}) AS transformed_count,
+       count(*) FILTER (WHERE NOT {KEPT_SQL}) AS filtered_count
 FROM label_rows"""
 
 
@@ -57,8 +54,8 @@ def filter_stats_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 FILTER_STATS_PER_FILE_SQL = f"""
 SELECT file_id, count(*) AS initial_count,
-       count(*) FILTER (WHERE {_KEPT_SQL}) AS transformed_count,
-       count(*) FILTER (WHERE NOT {_KEPT_SQL}) AS filtered_count
+       count(*) FILTER (WHERE {KEPT_SQL}) AS transformed_count,
+       count(*) FILTER (WHERE NOT {KEPT_SQL}) AS filtered_count
 FROM label_rows GROUP BY file_id"""
 
 
@@ -87,8 +84,8 @@ def filter_stats_by_source_month(spark: SparkSession, root: str) -> DataFrame:
 FILTER_STATS_BY_SOURCE_MONTH_SQL = f"""
 SELECT f.source, CAST(date_trunc('month', f.delivered_at) AS DATE) AS month,
        count(DISTINCT r.file_id) AS files, count(*) AS initial_count,
-       count(*) FILTER (WHERE {_KEPT_SQL}) AS transformed_count,
-       count(*) FILTER (WHERE NOT {_KEPT_SQL}) AS filtered_count
+       count(*) FILTER (WHERE {KEPT_SQL}) AS transformed_count,
+       count(*) FILTER (WHERE NOT {KEPT_SQL}) AS filtered_count
 FROM label_rows r JOIN label_files f ON r.file_id = f.file_id
 GROUP BY 1, 2"""
 
@@ -115,7 +112,7 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY file_id, line_no) AS INTEGER) AS rank,
        file_id, line_no, ImageID, LabelName, Confidence
-FROM label_rows WHERE {_KEPT_SQL}
+FROM label_rows WHERE {KEPT_SQL}
 ORDER BY file_id, line_no LIMIT 5"""
 
 
@@ -126,7 +123,7 @@ def normalize_na(spark: SparkSession, root: str) -> DataFrame:
 
 NORMALIZE_NA_SQL = (
     "SELECT file_id, line_no, "
-    + ", ".join(f"CASE WHEN {c} IN ({_NA_LIST_SQL}) THEN NULL ELSE {c} END AS {c}" for c in LABEL_COLUMNS)
+    + ", ".join(f"CASE WHEN {c} IN ({NA_LIST_SQL}) THEN NULL ELSE {c} END AS {c}" for c in LABEL_COLUMNS)
     + ", landed_at FROM label_rows"
 )
 
@@ -144,7 +141,7 @@ def drop_blank_keys(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.drop_blank_keys(tables.label_rows(spark, root))
 
 
-DROP_BLANK_KEYS_SQL = f"SELECT * FROM label_rows WHERE {_KEPT_SQL}"
+DROP_BLANK_KEYS_SQL = f"SELECT * FROM label_rows WHERE {KEPT_SQL}"
 
 
 def drop_na_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +149,7 @@ def drop_na_keys(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.drop_na_keys(tables.label_rows(spark, root))
 
 
-DROP_NA_KEYS_SQL = f"SELECT * FROM label_rows WHERE ImageID IS NOT NULL AND ImageID NOT IN ({_NA_LIST_SQL})"
+DROP_NA_KEYS_SQL = f"SELECT * FROM label_rows WHERE ImageID IS NOT NULL AND ImageID NOT IN ({NA_LIST_SQL})"
 
 
 def filter_variant_disagreement(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +162,8 @@ FILTER_VARIANT_DISAGREEMENT_SQL = f"""
 SELECT * FROM (
   SELECT file_id, line_no, ImageID,
          ImageID IS NOT NULL AS kept_by_null,
-         coalesce({_KEPT_SQL}, false) AS kept_by_blank,
-         (ImageID IS NOT NULL AND ImageID NOT IN ({_NA_LIST_SQL})) AS kept_by_na
+         coalesce({KEPT_SQL}, false) AS kept_by_blank,
+         (ImageID IS NOT NULL AND ImageID NOT IN ({NA_LIST_SQL})) AS kept_by_na
   FROM label_rows)
 WHERE NOT (kept_by_null = kept_by_blank AND kept_by_null = kept_by_na)"""
 
@@ -180,8 +177,8 @@ MISSING_KEY_BREAKDOWN_SQL = f"""
 SELECT file_id, count(*) AS rows,
        count(*) FILTER (WHERE ImageID IS NULL) AS null_keys,
        count(*) FILTER (WHERE ImageID = '') AS empty_keys,
-       count(*) FILTER (WHERE ImageID <> '' AND NOT regexp_matches(ImageID, '{_NON_BLANK_SQL}')) AS whitespace_keys,
-       count(*) FILTER (WHERE ImageID <> '' AND ImageID IN ({_NA_LIST_SQL})) AS na_token_keys
+       count(*) FILTER (WHERE ImageID <> '' AND NOT regexp_matches(ImageID, '{NON_BLANK_SQL}')) AS whitespace_keys,
+       count(*) FILTER (WHERE ImageID <> '' AND ImageID IN ({NA_LIST_SQL})) AS na_token_keys
 FROM label_rows GROUP BY file_id"""
 
 
@@ -195,7 +192,7 @@ UNTRIMMED_KEY_AUDIT_SQL = f"""
 SELECT file_id, line_no, ImageID,
        regexp_replace(ImageID, '^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$', '', 'g') AS trimmed_key
 FROM label_rows
-WHERE {_KEPT_SQL} AND regexp_matches(ImageID, {_WS_EDGE_SQL})"""
+WHERE {KEPT_SQL} AND regexp_matches(ImageID, {_WS_EDGE_SQL})"""
 
 
 def na_token_census(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +202,7 @@ def na_token_census(spark: SparkSession, root: str) -> DataFrame:
 
 NA_TOKEN_CENSUS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS token, count(*) AS occurrences FROM label_rows "
-    f"WHERE {c} IN ({_NA_LIST_SQL}) GROUP BY {c}"
+    f"WHERE {c} IN ({NA_LIST_SQL}) GROUP BY {c}"
     for c in LABEL_COLUMNS
 )
 
@@ -220,7 +217,7 @@ def quarantine_missing_keys_rows(spark: SparkSession, root: str) -> DataFrame:
 QUARANTINE_MISSING_KEYS_SQL = f"""
 SELECT file_id, line_no, ImageID, LabelName, Confidence,
        CASE WHEN ImageID IS NULL THEN 'null' WHEN ImageID = '' THEN 'empty' ELSE 'whitespace' END AS reason
-FROM label_rows WHERE NOT coalesce({_KEPT_SQL}, false)"""
+FROM label_rows WHERE NOT coalesce({KEPT_SQL}, false)"""
 
 
 def parquet_scan(spark: SparkSession, root: str) -> DataFrame:

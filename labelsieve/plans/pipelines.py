@@ -36,6 +36,7 @@ from labelsieve.functions.csvtext import record_values, value_at
 from labelsieve.functions.text import kept_by_blank, kept_by_null, na_to_null
 from labelsieve.operators import checks, stats
 from labelsieve.operators.deliveries import infer_column_types, manifest_header_names, typed_value
+from labelsieve.plans._sql import split_record_sql
 from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
 from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers, read_delivered_csv
@@ -196,10 +197,8 @@ SELECT * FROM v"""
 
 
 def _ingested_sql() -> str:
-    from labelsieve.plans.delivery_jobs import _split_sql
-
     picks = ", ".join(f"nullif(f[coalesce(list_position(names, '{c}'), 0)], '') AS {c}" for c in LABEL_COLUMNS)
-    return _INGESTED_SQL.format(split=_split_sql("l.text"), picks=picks)
+    return _INGESTED_SQL.format(split=split_record_sql("l.text"), picks=picks)
 
 
 CSV_TO_PARQUET_INGEST_SQL = f"SELECT * FROM ({_ingested_sql()}) WHERE ImageID IS NOT NULL"

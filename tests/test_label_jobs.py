@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from labelsieve.plans import label_jobs as j
+from labelsieve.plans._sql import KEPT_SQL
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -42,7 +43,7 @@ def test_approx_distinct_within_tolerance(spark, sf001):
     got = {r["file_id"]: r["distinct_images"] for r in j.approx_distinct_images(spark, sf001).collect()}
     _, exact = duck(
         sf001,
-        "SELECT file_id, count(DISTINCT CASE WHEN " + j._KEPT_SQL + " THEN ImageID END) FROM label_rows "
+        "SELECT file_id, count(DISTINCT CASE WHEN " + KEPT_SQL + " THEN ImageID END) FROM label_rows "
         "GROUP BY ROLLUP (file_id)",
     )
     assert len(got) == len(exact)
