@@ -123,9 +123,11 @@ def run_csv_label_etl(
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
 
-    for r in report.where("success AND transformed_count = 0").select("output_path").collect():
+    # A run that kept no rows still gets its location, holding just the header.
+    empty_runs = report.where("success AND transformed_count = 0").select("output_path")
+    for r in empty_runs.toLocalIterator():
         if not path_exists(spark, r["output_path"]):
-            sinks.csv_sink(spark.createDataFrame([], ", ".join(f"{c} STRING" for c in LABEL_COLUMNS)), r["output_path"])
+            sinks.write_header_only_csv(spark, r["output_path"], LABEL_COLUMNS)
 
     last = (
         report.where("success")
@@ -356,10 +358,9 @@ def run_typed_etl(
     report_path = f"{output_root}/report"
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
-    for r in report.where("success AND validated_count <> transformed_count").collect():
-        log.warning(
-            "file %s: %d rows read back, %d kept", r["file_id"], r["validated_count"], r["transformed_count"]
-        )
+    mismatched = report.where("success AND validated_count <> transformed_count").count()
+    if mismatched:
+        log.warning("%d runs read back a different row count than they kept; see %s", mismatched, report_path)
     return report
 
 

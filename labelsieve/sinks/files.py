@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelsieve.functions.csvtext import CSV_READ_OPTIONS
-from labelsieve.workspace import delete_own_path, path_exists, rename_path
+from labelsieve.workspace import path_exists, rename_path
 
 # Options for Spark's CSV writer: header line, minimal quoting with doubled
 # quotes, and values written exactly as they are (no trimming).
@@ -45,6 +45,21 @@ def read_csv_files(spark: SparkSession, path: str, schema: str | None = None, mu
     return reader.csv(path)
 
 
+def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Create ``path`` holding one CSV part file with just the header line, for
+    a run that kept no rows (Spark writes no folder for an empty partition)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-00000.csv")
+    fs = target.getFileSystem(conf)
+    out = fs.create(target, False)
+    try:
+        header = ",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\r\n') else c for c in columns)
+        out.write(bytearray((header + "\n").encode("utf-8")))
+    finally:
+        out.close()
+
+
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write Parquet without partitioning, replacing the target by default."""
     df.write.mode(mode).parquet(path)
@@ -101,9 +116,11 @@ def publish_latest(spark: SparkSession, run_path: str, latest_path: str, fmt: st
     """Replace the snapshot at ``latest_path`` with the rows of one run.
 
     The rows are written to a staging sibling first and then renamed into
-    place, so readers never see a partial snapshot at the fixed path. On HDFS
-    and local disks a folder rename is atomic; on object stores it is a copy,
-    and readers should then resolve the snapshot through a pointer instead.
+    place, so readers never see a partial snapshot at the fixed path. The
+    snapshot it replaces is moved aside to ``<latest>.retired-<id>`` and kept,
+    for the operator to prune. On HDFS and local disks a folder rename is
+    atomic; on object stores it is a copy, and readers should then resolve the
+    snapshot through a pointer instead.
     """
     staging = f"{latest_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     if fmt == "csv":
@@ -120,8 +137,6 @@ def publish_latest(spark: SparkSession, run_path: str, latest_path: str, fmt: st
         if retired is not None:
             rename_path(spark, retired, latest_path)
         raise OSError(f"could not publish {staging} to {latest_path}")
-    if retired is not None:
-        delete_own_path(spark, retired)
 
 
 def append_validation_log(results: DataFrame, path: str, run_id: str, suite_name: str) -> None:

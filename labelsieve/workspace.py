@@ -90,14 +90,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return s.getFileSystem(conf).rename(s, d)
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; otherwise leave the join
     to the planner (sort-merge, with adaptive skew handling)."""

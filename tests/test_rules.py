@@ -218,4 +218,6 @@ def test_publish_latest_replaces_whole_snapshot(spark):
     assert sorted(r.ImageID for r in spark.read.parquet(latest).collect()) == ["a", "b"]
     sinks.publish_latest(spark, sinks.run_location(root, "r2"), latest)
     assert [r.ImageID for r in spark.read.parquet(latest).collect()] == ["c"]
-    assert sorted(os.listdir(base)) == ["latest", "runs"]
+    names = sorted(os.listdir(base))
+    assert names[:2] == ["latest", "latest.retired-" + names[1].split("-", 1)[1]] and names[2:] == ["runs"]
+    assert sorted(r.ImageID for r in spark.read.parquet(os.path.join(base, names[1])).collect()) == ["a", "b"]
