@@ -114,7 +114,7 @@ def run_csv_label_etl(
             ok.alias("success"),
             *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
               for c in ("initial_count", "transformed_count", "filtered_count")],
-            F.when(ok, F.coalesce("sample_rows", F.array().cast(blank_as_empty_schema()))).alias("sample_rows"),
+            F.when(ok, F.coalesce("sample_rows", F.array().cast(_sample_rows_type()))).alias("sample_rows"),
             F.when(ok, F.concat(F.lit(runs_root + "/run_id="), F.col("run_id"))).alias("output_path"),
             F.when(~ok, F.lit(f"key column {key!r} not found in header")).alias("error"),
         )
@@ -140,7 +140,7 @@ def run_csv_label_etl(
     return report
 
 
-def blank_as_empty_schema() -> str:
+def _sample_rows_type() -> str:
     return "array<struct<" + ",".join(f"{c}:string" for c in LABEL_COLUMNS) + ">>"
 
 
