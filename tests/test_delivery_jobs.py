@@ -18,6 +18,7 @@ SQL_CASES = [
     (d.csv_scan_strict_headers, d.CSV_SCAN_STRICT_HEADERS_SQL),
     (d.ragged_record_report, d.RAGGED_RECORD_REPORT_SQL),
     (d.header_audit_per_file, d.HEADER_AUDIT_PER_FILE_SQL),
+    (d.header_repair_preview, d.HEADER_REPAIR_PREVIEW_SQL),
 ]
 
 
@@ -26,7 +27,7 @@ def _root(scale):
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_matches_reference_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, _root(scale)), _root(scale), sql)
 
