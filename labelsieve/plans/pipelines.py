@@ -276,7 +276,8 @@ def run_typed_etl(
     each layout's write reads only its own partition: the input is scanned a
     fixed number of times however many layouts there are. Each run's output is
     read back and its count reconciled with the kept count; a mismatch only
-    warns.
+    warns. The report also previews each run's first five written rows, in
+    line order, as JSON text (``sample_rows``).
     """
     prefix = new_run_id("parquet")
     layouts = (
@@ -314,16 +315,26 @@ def run_typed_etl(
         F.count(F.lit(1)).alias("initial_count"), F.count_if(key_value.isNotNull()).alias("transformed_count")
     )
 
-    def write_layout(i: int) -> str:
-        cols = [
+    def typed_columns(i: int) -> list[F.Column]:
+        return [
             typed_value(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["inferred_type"]).alias(c["column_name"])
             for c in distinct_layouts[i]["layout"]
         ]
-        typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *cols)
+
+    def write_layout(i: int) -> str:
+        typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *typed_columns(i))
         dest = f"{output_root}/layout_{i}"
         sinks.versioned_sink_many(typed_rows.where(F.col(key).isNotNull()), dest)
         return dest
 
+    def layout_preview(i: int) -> DataFrame:
+        # The first five written rows of each file in line order, each as JSON
+        # text so that files of different layouts share one report column.
+        names = [c["column_name"] for c in distinct_layouts[i]["layout"]]
+        kept_rows = staged.where(F.col("layout_idx") == i).select("file_id", "line_no", *typed_columns(i))
+        first = stats.first_rows_per_group(kept_rows.where(F.col(key).isNotNull()), "file_id", ["line_no"], names, 5)
+        return first.select("file_id", F.transform("rows", lambda r: F.to_json(r)).alias("sample_rows"))
+
     # Each layout reads only its own staging partition; the writes are
     # independent jobs, submitted together so the cluster runs them side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(distinct_layouts)))) as pool:
@@ -335,12 +346,17 @@ def run_typed_etl(
         "run_id string",
     ).groupBy("run_id").agg(F.count(F.lit(1)).alias("validated_count"))
 
+    previews = _union_all(
+        spark, [layout_preview(i) for i in range(len(distinct_layouts))], "file_id bigint, sample_rows array<string>"
+    )
+
     type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
     ok = F.col("has_key")
     report = (
         layouts.withColumn("run_id", _per_file_run_ids(prefix))
         .join(counts, "file_id", "left")
         .join(back, "run_id", "left")
+        .join(previews, "file_id", "left")
         .select(
             "file_id",
             ok.alias("success"),
@@ -353,6 +369,7 @@ def run_typed_etl(
             F.when(ok, type_of["ImageID"]).alias("image_id_type"),
             F.when(ok, type_of["Confidence"]).alias("confidence_type"),
             F.when(ok, F.concat(F.lit("run_id="), F.col("run_id"))).alias("run_location"),
+            F.when(ok, F.coalesce("sample_rows", F.array().cast("array<string>"))).alias("sample_rows"),
         )
     )
     report_path = f"{output_root}/report"

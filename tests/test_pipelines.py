@@ -105,3 +105,28 @@ def test_typed_etl_reconciled(spark, scale):
             len(records), len(kept), len(records) - len(kept), len(kept))
         assert r["image_id_type"] == types["ImageID"]
         assert r["confidence_type"] == types.get("Confidence")
+
+
+def test_typed_run_report_previews_first_written_rows(spark, tmp_path):
+    import json
+
+    from tests.test_delivery_jobs import NA
+
+    from labelsieve.sources import tables
+
+    root = _root("odd")
+    report = p.run_typed_etl(
+        spark, tables.label_files(spark, root), tables.label_lines(spark, root), str(tmp_path / "typed")
+    )
+    got = {r["file_id"]: r for r in report.collect()}
+    for fid, (names, records) in _python_deliveries(root).items():
+        r = got[fid]
+        if "ImageID" not in names:
+            assert r["sample_rows"] is None
+            continue
+        k = _mangle(names).index("ImageID")
+        kept = [rec for rec in records if k < len(rec) and rec[k] not in NA]
+        preview = [json.loads(s) for s in r["sample_rows"]]
+        assert len(preview) == min(5, len(kept))
+        if r["image_id_type"] == "string":
+            assert [row["ImageID"] for row in preview] == [rec[k] for rec in kept[:5]]
