@@ -24,22 +24,25 @@ def unique_runs(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["run_id"])
 
 
-def restart_candidates(runs: DataFrame) -> DataFrame:
+def restart_candidates(runs: DataFrame, with_variant: bool = False) -> DataFrame:
     """Inputs whose most recent run stopped (success NULL) or failed.
 
     Most recent is the latest started_at, ties broken by the greatest run_id.
-    Columns: input_path, last_run_id, last_started_at, state, attempts.
+    Columns: input_path, last_run_id, last_started_at, state, attempts, and
+    with ``with_variant`` also the last run's variant.
     """
     last = unique_runs(runs).groupBy("input_path").agg(
-        F.max(F.struct("started_at", "run_id", "success")).alias("last"),
+        F.max(F.struct("started_at", "run_id", "success", "variant")).alias("last"),
         F.count(_one()).alias("attempts"),
     )
+    extra = [F.col("last.variant").alias("variant")] if with_variant else []
     return last.where(F.coalesce(F.col("last.success"), F.lit(False)) == F.lit(False)).select(
         "input_path",
         F.col("last.run_id").alias("last_run_id"),
         F.col("last.started_at").alias("last_started_at"),
         F.when(F.col("last.success").isNull(), "stopped").otherwise("failed").alias("state"),
         "attempts",
+        *extra,
     )
 
 
@@ -140,10 +143,10 @@ def run_verdicts(results: DataFrame, suites: DataFrame) -> DataFrame:
     in some row; action: 'pass', 'fail' when a failed pair is declared with
     severity fail or not declared at all, else 'warn'.
     """
-    pairs = (
-        results.distinct()
-        .groupBy("run_id", "suite_name", "check", "column_name")
-        .agg(F.bool_or(~F.col("success")).alias("pair_failed"))
+    # Exact repeats change neither the pairs nor whether one failed, so the
+    # grouping itself removes them without a separate de-duplicating shuffle.
+    pairs = results.groupBy("run_id", "suite_name", "check", "column_name").agg(
+        F.bool_or(~F.col("success")).alias("pair_failed")
     )
     declared = suites.groupBy("suite_name", "check", "column_name").agg(
         F.bool_or(F.col("severity") == "fail").alias("declared_fail")

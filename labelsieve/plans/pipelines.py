@@ -25,6 +25,7 @@ row-number limit that Spark applies inside each task before the shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -119,7 +120,7 @@ def run_csv_label_etl(
             F.when(~ok, F.lit(f"key column {key!r} not found in header")).alias("error"),
         )
     )
-    report_path = f"{output_root}/report"
+    report_path = f"{output_root}/reports/{prefix}"
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
 
@@ -269,8 +270,10 @@ def run_typed_etl(
 
     Each file's columns get their inferred types and NA tokens become NULL;
     rows whose key is then NULL are dropped and the rest written as Parquet to
-    ``<output_root>/layout_<n>/run_id=<id>``. Files with the same column names
-    and types share a layout and are written together.
+    ``<output_root>/layout_<digest>/run_id=<id>``. Files with the same column
+    names and types share a layout and are written together; the folder is
+    named by a digest of the layout, so later runs of the same layout append
+    beside earlier ones and never mix schemas in one folder.
 
     The records are parsed once into a staging table partitioned by layout, so
     each layout's write reads only its own partition: the input is scanned a
@@ -289,8 +292,9 @@ def run_typed_etl(
     layouts = layouts.withColumns(
         {"has_key": key_at > 0, "key_pos": key_at.cast("int"), "layout_key": F.to_json("layout")}
     )
-    layouts.write.parquet(f"{output_root}/layouts")
-    layouts = spark.read.parquet(f"{output_root}/layouts")
+    work = f"{output_root}/work/{prefix}"
+    layouts.write.parquet(f"{work}/layouts")
+    layouts = spark.read.parquet(f"{work}/layouts")
 
     # A handful of header variants and type combinations, not one per file.
     distinct_layouts = layouts.where("has_key").select("layout_key", "layout").distinct().orderBy("layout_key").collect()
@@ -301,7 +305,7 @@ def run_typed_etl(
 
     hdr = csv_headers(files).select("file_id", "n_names")
     plan = plan_headers(hdr, F.col("n_names"))
-    stage_path = f"{output_root}/staging"
+    stage_path = f"{work}/staging"
     (
         non_empty_records(lines)
         .join(broadcast_if_small(keyed), "file_id")
@@ -323,7 +327,7 @@ def run_typed_etl(
 
     def write_layout(i: int) -> str:
         typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *typed_columns(i))
-        dest = f"{output_root}/layout_{i}"
+        dest = f"{output_root}/layout_{_layout_digest(distinct_layouts[i]['layout_key'])}"
         sinks.versioned_sink_many(typed_rows.where(F.col(key).isNotNull()), dest)
         return dest
 
@@ -372,7 +376,7 @@ def run_typed_etl(
             F.when(ok, F.coalesce("sample_rows", F.array().cast("array<string>"))).alias("sample_rows"),
         )
     )
-    report_path = f"{output_root}/report"
+    report_path = f"{output_root}/reports/{prefix}"
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
     mismatched = report.where("success AND validated_count <> transformed_count").count()
@@ -381,6 +385,10 @@ def run_typed_etl(
     return report
 
 
+def _layout_digest(layout_key: str) -> str:
+    return hashlib.sha1(layout_key.encode("utf-8")).hexdigest()[:16]
+
+
 def _type_in_layout(name: str) -> F.Column:
     """The inferred type of the column called ``name`` in a file's layout."""
     matches = F.filter("layout", lambda s: s["column_name"] == F.lit(name))

@@ -14,8 +14,9 @@ from labelsieve.sources import tables
 _RUNS = "(SELECT DISTINCT ON (run_id) * FROM etl_runs)"
 
 
-def restart_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Inputs whose most recent run stopped or failed, to be rerun."""
+def stopped_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Inputs whose most recent run stopped or failed, to be rerun (the rerun
+    itself is ``labelsieve.plans.reruns.restart_stopped_runs``)."""
     return runlog.restart_candidates(tables.etl_runs(spark, root))
 
 

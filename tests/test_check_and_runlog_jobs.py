@@ -18,7 +18,7 @@ CASES = [
     (c.validate_suite_per_file, c.VALIDATE_SUITE_PER_FILE_SQL),
     (c.suite_on_raw_and_clean, c.SUITE_ON_RAW_AND_CLEAN_SQL),
     (c.landing_suite_per_file, c.LANDING_SUITE_PER_FILE_SQL),
-    (r.restart_stopped_runs, r.RESTART_STOPPED_RUNS_SQL),
+    (r.stopped_inputs, r.RESTART_STOPPED_RUNS_SQL),
     (r.run_history_daily, r.RUN_HISTORY_DAILY_SQL),
     (r.run_stats_consistency, r.RUN_STATS_CONSISTENCY_SQL),
     (r.current_latest_snapshot, r.CURRENT_LATEST_SNAPSHOT_SQL),
