@@ -67,6 +67,11 @@ def quarantine_reason(key: str = "ImageID"):
     return F.when(k.isNull(), "null").when(k == "", "empty").when(~kept_by_blank(k), "whitespace")
 
 
+def row_status(key: str = "ImageID"):
+    """'clean' for a row the blank rule keeps, else its quarantine reason."""
+    return F.coalesce(quarantine_reason(key), F.lit("clean"))
+
+
 def split_quarantine(df: DataFrame, key: str = "ImageID") -> tuple[DataFrame, DataFrame]:
     """Split rows into (clean, quarantine); the quarantine carries a reason."""
     clean = df.where(kept_by_blank(key))

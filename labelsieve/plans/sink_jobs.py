@@ -152,16 +152,13 @@ def validation_log(spark: SparkSession, root: str, suite_name: str = "labels_str
 
 def quarantine_missing_keys(spark: SparkSession, root: str) -> DataFrame:
     """Split label rows into a clean table and a quarantine table (with the
-    reason for each row), report both counts, and return the quarantine."""
+    reason for each row) in one pass over the input, report both counts, and
+    return the quarantine."""
     base = work_dir(spark, "quarantine")
     rows = tables.label_rows(spark, root).select("file_id", "line_no", *LABEL_COLUMNS)
-    clean, quarantine = cleaning.split_quarantine(rows)
-    sinks.parquet_sink(clean, f"{base}/clean")
-    sinks.parquet_sink(quarantine, f"{base}/quarantine")
-    counts = spark.read.parquet(f"{base}/clean").agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    held = spark.read.parquet(f"{base}/quarantine")
-    log.info("clean rows: %d, quarantined rows: %d", counts, held.count())
-    return held
+    clean, held = sinks.split_sink(rows, base, cleaning.row_status("ImageID"))
+    log.info("clean rows: %d, quarantined rows: %d", clean, held)
+    return sinks.read_quarantine(spark, base).select("file_id", "line_no", *LABEL_COLUMNS, "reason")
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labelsieve.functions.csvtext import CSV_READ_OPTIONS
@@ -60,6 +60,36 @@ def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) ->
         out.close()
 
 
+def split_sink(df: DataFrame, path: str, status: Column, clean: str = "clean") -> tuple[int, int]:
+    """Write clean and set-aside rows in one pass, as ``status=<value>`` folders
+    of one Parquet dataset at ``path`` (replacing it): the clean table is
+    ``<path>/status=<clean>``, every other status folder is the quarantine.
+    Returns (clean rows, set-aside rows), observed on the write itself.
+    """
+    obs = Observation("split")
+    observed = df.withColumn("status", status).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == clean).alias("clean")
+    )
+    observed.write.mode("overwrite").partitionBy("status").parquet(path)
+    m = obs.get
+    return m["clean"], m["rows"] - m["clean"]
+
+
+def read_clean(spark: SparkSession, path: str, clean: str = "clean") -> DataFrame:
+    """The clean table of a dataset written by ``split_sink``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/status={clean}")
+
+
+def read_quarantine(spark: SparkSession, path: str, clean: str = "clean") -> DataFrame:
+    """The set-aside rows of a dataset written by ``split_sink``, with their
+    status as ``reason``; partition pruning skips the clean folder."""
+    return (
+        spark.read.parquet(path)
+        .where(F.col("status") != clean)
+        .withColumnRenamed("status", "reason")
+    )
+
+
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write Parquet without partitioning, replacing the target by default."""
     df.write.mode(mode).parquet(path)

@@ -39,3 +39,26 @@ def test_validation_log_keeps_both_runs(spark, sf001):
     assert by_run[1] == by_run[2]
     assert all(r.suite_name == "labels_strict" for r in rows)
     assert KEPT_SQL
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_sink_writes_both_tables_in_one_pass(spark, tmp_path, scale):
+    import os
+
+    from labelsieve.operators import cleaning
+    from labelsieve.sinks import files as sinks
+    from labelsieve.sources import tables
+    from tests.compare import duck
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = tables.label_rows(spark, root).select("file_id", "line_no", "ImageID", "LabelName", "Confidence")
+    path = str(tmp_path / "split")
+    clean, held = sinks.split_sink(rows, path, cleaning.row_status("ImageID"))
+    _, [(want_clean, want_all)] = duck(root, f"SELECT count(*) FILTER (WHERE {KEPT_SQL}), count(*) FROM label_rows")
+    assert (clean, held) == (want_clean, want_all - want_clean)
+    assert_same_rows(
+        sinks.read_clean(spark, path), root,
+        f"SELECT file_id, line_no, ImageID, LabelName, Confidence FROM label_rows WHERE {KEPT_SQL}",
+    )
+    assert sinks.read_clean(spark, path).columns == ["file_id", "line_no", "ImageID", "LabelName", "Confidence"]
+    assert sinks.read_quarantine(spark, path).count() == held
