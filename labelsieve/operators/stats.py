@@ -86,7 +86,9 @@ def first_rows_per_group(
     """
     w = Window.partitionBy(group).orderBy(*order_by)
     top = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    rows = F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.struct(*columns).alias("row"))))
+    # Quoted, so that names holding dots or spaces stay plain column names.
+    fields = [F.col("`" + c.replace("`", "``") + "`").alias(c) for c in columns]
+    rows = F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.struct(*fields).alias("row"))))
     return top.groupBy(group).agg(F.transform(rows, lambda s: s["row"]).alias("rows"))
 
 

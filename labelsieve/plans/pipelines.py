@@ -325,34 +325,42 @@ def run_typed_etl(
             for c in distinct_layouts[i]["layout"]
         ]
 
-    def write_layout(i: int) -> str:
-        typed_rows = staged.where(F.col("layout_idx") == i).select(_per_file_run_ids(prefix).alias("run_id"), *typed_columns(i))
-        dest = f"{output_root}/layout_{_layout_digest(distinct_layouts[i]['layout_key'])}"
-        sinks.versioned_sink_many(typed_rows.where(F.col(key).isNotNull()), dest)
-        return dest
-
-    def layout_preview(i: int) -> DataFrame:
-        # The first five written rows of each file in line order, each as JSON
-        # text so that files of different layouts share one report column.
+    def run_layout(i: int) -> None:
+        # Write the layout's runs, read them back and count rows per run, and
+        # keep each run's first five written rows in line order (as JSON text,
+        # so that files of different layouts share one report column). The
+        # counts and previews go to small tables of the work folder.
         names = [c["column_name"] for c in distinct_layouts[i]["layout"]]
-        kept_rows = staged.where(F.col("layout_idx") == i).select("file_id", "line_no", *typed_columns(i))
-        first = stats.first_rows_per_group(kept_rows.where(F.col(key).isNotNull()), "file_id", ["line_no"], names, 5)
-        return first.select("file_id", F.transform("rows", lambda r: F.to_json(r)).alias("sample_rows"))
+        kept_rows = (
+            staged.where(F.col("layout_idx") == i)
+            .select("file_id", "line_no", _per_file_run_ids(prefix).alias("run_id"), *typed_columns(i))
+            .where(F.col(key).isNotNull())
+        )
+        dest = f"{output_root}/layout_{_layout_digest(distinct_layouts[i]['layout_key'])}"
+        sinks.versioned_sink_many(kept_rows.drop("file_id", "line_no"), dest)
+        (
+            sinks.read_history(spark, dest)
+            .where(F.col("run_id").startswith(prefix + "_"))
+            .groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("validated_count"))
+            .write.parquet(f"{work}/read_back/layout_idx={i}")
+        )
+        first = stats.first_rows_per_group(kept_rows, "file_id", ["line_no"], names, 5)
+        first.select("file_id", F.transform("rows", lambda r: F.to_json(r)).alias("sample_rows")).write.parquet(
+            f"{work}/previews/layout_idx={i}"
+        )
 
-    # Each layout reads only its own staging partition; the writes are
-    # independent jobs, submitted together so the cluster runs them side by side.
+    # Each layout reads only its own staging partition; its jobs are
+    # independent of the other layouts', so all run side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(distinct_layouts)))) as pool:
-        written = list(pool.map(write_layout, range(len(distinct_layouts))))
+        list(pool.map(run_layout, range(len(distinct_layouts))))
 
-    back = _union_all(
-        spark,
-        [sinks.read_history(spark, dest).select("run_id") for dest in written],
-        "run_id string",
-    ).groupBy("run_id").agg(F.count(F.lit(1)).alias("validated_count"))
-
-    previews = _union_all(
-        spark, [layout_preview(i) for i in range(len(distinct_layouts))], "file_id bigint, sample_rows array<string>"
-    )
+    if distinct_layouts:
+        back = spark.read.parquet(f"{work}/read_back").select("run_id", "validated_count")
+        previews = spark.read.parquet(f"{work}/previews").select("file_id", "sample_rows")
+    else:
+        back = spark.createDataFrame([], "run_id string, validated_count bigint")
+        previews = spark.createDataFrame([], "file_id bigint, sample_rows array<string>")
 
     type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
     ok = F.col("has_key")
@@ -395,13 +403,6 @@ def _type_in_layout(name: str) -> F.Column:
     return F.try_element_at(matches, F.lit(1))["inferred_type"]
 
 
-def _union_all(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
-    out = spark.createDataFrame([], schema)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
-
-
 def typed_etl_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Per CSV delivery: typed read, drop missing keys, versioned Parquet,
     read-back reconciliation."""

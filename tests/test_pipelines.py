@@ -107,14 +107,15 @@ def test_typed_etl_reconciled(spark, scale):
         assert r["confidence_type"] == types.get("Confidence")
 
 
-def test_typed_run_report_previews_first_written_rows(spark, tmp_path):
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_typed_run_report_previews_first_written_rows(spark, tmp_path, scale):
     import json
 
     from tests.test_delivery_jobs import NA
 
     from labelsieve.sources import tables
 
-    root = _root("odd")
+    root = _root(scale)
     report = p.run_typed_etl(
         spark, tables.label_files(spark, root), tables.label_lines(spark, root), str(tmp_path / "typed")
     )
@@ -130,3 +131,4 @@ def test_typed_run_report_previews_first_written_rows(spark, tmp_path):
         assert len(preview) == min(5, len(kept))
         if r["image_id_type"] == "string":
             assert [row["ImageID"] for row in preview] == [rec[k] for rec in kept[:5]]
+        assert r["validated_count"] == len(kept)
