@@ -157,8 +157,11 @@ def typed_csv_file_etl(
             typed, F.col(key).isNotNull(), lambda d: sinks.versioned_sink(spark, d, f"{output_root}/runs", run_id)
         )
         back = spark.read.parquet(path)
-        validated = back.count()
-        reconcile = back.agg(checks.reconcile_counts(F.count(F.lit(1)), F.lit(kept).cast("bigint")).alias("r")).first()["r"]
+        measured = back.agg(
+            F.count(F.lit(1)).alias("n"),
+            checks.reconcile_counts(F.count(F.lit(1)), F.lit(kept).cast("bigint")).alias("r"),
+        ).first()
+        validated, reconcile = measured["n"], measured["r"]
         if not reconcile["success"]:
             log.warning("run %s: %d rows read back, %d kept", run_id, validated, kept)
         stats = {
