@@ -46,22 +46,24 @@ def duplicate_label_report(spark: SparkSession, root: str) -> DataFrame:
     Sizes the two kinds of duplication before training: delivery copies (same
     line twice) and the same image labelled twice with the same class.
     """
-    rows = tables.label_rows(spark, root)
-    per_file = rows.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("line_no").alias("_lines")
+    # One scan and three ever smaller grouped aggregates, each combined inside
+    # the tasks before its shuffle: copies per line, lines per (image, class)
+    # pair, then the per-file sums.
+    rows = tables.label_rows(spark, root).select("file_id", "line_no", "ImageID", "LabelName")
+    lines = rows.groupBy("file_id", "line_no", "ImageID", "LabelName").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = lines.groupBy("file_id", "ImageID", "LabelName").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines")
     )
-    lines = rows.where(kept_by_blank("ImageID")).select("file_id", "line_no", "ImageID", "LabelName").distinct()
-    repeats = (
-        lines.groupBy("file_id", "ImageID", "LabelName")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("file_id")
-        .agg(F.sum(F.col("n") - 1).cast("bigint").alias("repeated_label_lines"))
+    per_file = pairs.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(kept_by_blank("ImageID"), F.col("lines") - 1).otherwise(F.lit(0))).alias("repeated"),
     )
-    return per_file.join(repeats, "file_id", "left").select(
+    return per_file.select(
         "file_id",
-        "rows",
-        (F.col("rows") - F.col("_lines")).alias("copied_rows"),
-        F.coalesce("repeated_label_lines", F.lit(0)).cast("bigint").alias("repeated_label_lines"),
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.col("lines")).cast("bigint").alias("copied_rows"),
+        F.col("repeated").cast("bigint").alias("repeated_label_lines"),
     )
 
 

@@ -60,3 +60,8 @@ def test_per_file_preview_is_cut_before_the_shuffle(spark, sf0001):
     plan = plan_of(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.index("Partial") > plan.index("Exchange")
+
+
+def test_duplicate_report_scans_once(spark, sf0001):
+    plan = plan_of(profile_jobs.duplicate_label_report(spark, sf0001))
+    assert plan.count("Scan parquet") == 1, plan
