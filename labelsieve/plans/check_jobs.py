@@ -15,7 +15,7 @@ from labelsieve.operators import checks
 from labelsieve.plans._sql import KEPT_SQL
 from labelsieve.operators.deliveries import EXPECTED_COLUMNS, manifest_header_names
 from labelsieve.sources import tables
-from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers
+from labelsieve.sources.records import csv_headers, plan_headers
 from labelsieve.sources.tables import LABEL_COLUMNS
 
 STRICT_SUITE = "labels_strict"
@@ -177,11 +177,19 @@ def landing_suite_per_file(spark: SparkSession, root: str, suite_name: str = LAN
     counts meets the manifest.
     """
     suite = checks.load_suite(tables.expectation_suites(spark, root), suite_name)
-    files = tables.label_files(spark, root)
-    hdr = csv_headers(files).select("file_id", "names")
-    plan = plan_headers(hdr, F.lit(1))
+    return landing_suite(tables.label_files(spark, root), tables.label_lines(spark, root), suite)
+
+
+def landing_suite(files: DataFrame, lines: DataFrame, suite: list[checks.Check]) -> DataFrame:
+    """A landing suite (``require_columns`` and ``expect_row_count_between``
+    checks) on every CSV delivery of a manifest, from the header and the
+    record count; one row per file and check."""
+    # Every CSV file is checked; one whose header or line separator is
+    # missing has no readable records, so its count is 0.
+    hdr = manifest_header_names(files).select("file_id", "names")
+    plan = plan_headers(csv_headers(files).select("file_id"), F.lit(1))
     counts = (
-        non_empty_records(tables.label_lines(spark, root))
+        lines.where(F.col("text") != "")
         .join(plan.headers.select("file_id"), "file_id", "left_semi")
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -203,9 +211,10 @@ def landing_suite_per_file(spark: SparkSession, root: str, suite_name: str = LAN
 
 LANDING_SUITE_PER_FILE_SQL = f"""
 WITH counts AS (SELECT file_id, count(*) AS n FROM label_lines WHERE text <> '' GROUP BY file_id),
-f AS (SELECT l.file_id, {_NAMES_SQL} AS names, coalesce(c.n, 0) AS n
+f AS (SELECT l.file_id, coalesce({_NAMES_SQL}, []) AS names,
+             CASE WHEN header IS NOT NULL AND line_sep IS NOT NULL THEN coalesce(c.n, 0) ELSE 0 END AS n
       FROM label_files l LEFT JOIN counts c ON l.file_id = c.file_id
-      WHERE format = 'csv' AND header IS NOT NULL AND line_sep IS NOT NULL)
+      WHERE format = 'csv')
 SELECT file_id, 1 AS position, 'require_columns' AS "check", 'ImageID' AS column_name,
        list_contains(names, 'ImageID') AS success, array_to_string(names, ',') AS observed,
        CAST(NULL AS BIGINT) AS element_count, CAST(NULL AS BIGINT) AS unexpected_count FROM f

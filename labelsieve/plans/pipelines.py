@@ -362,10 +362,16 @@ def run_typed_etl(
         back = spark.createDataFrame([], "run_id string, validated_count bigint")
         previews = spark.createDataFrame([], "file_id bigint, sample_rows array<string>")
 
+    # Every CSV file gets a report row, also one whose header or line
+    # separator is missing and so has no readable records or layout.
+    every_file = manifest_header_names(files).select(
+        "file_id", F.array_contains("names", F.lit(key)).alias("has_key")
+    )
     type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
     ok = F.col("has_key")
     report = (
-        layouts.withColumn("run_id", _per_file_run_ids(prefix))
+        every_file.join(layouts.select("file_id", "layout"), "file_id", "left")
+        .withColumn("run_id", _per_file_run_ids(prefix))
         .join(counts, "file_id", "left")
         .join(back, "run_id", "left")
         .join(previews, "file_id", "left")

@@ -132,3 +132,62 @@ def test_typed_run_report_previews_first_written_rows(spark, tmp_path, scale):
         if r["image_id_type"] == "string":
             assert [row["ImageID"] for row in preview] == [rec[k] for rec in kept[:5]]
         assert r["validated_count"] == len(kept)
+
+
+def _manifest_with_unreadable_files(spark, root):
+    """The delivery manifest plus two CSV files made up for the test: one
+    without a header line and one without a line separator."""
+    import datetime as dt
+
+    from labelsieve.sources import tables
+
+    files = tables.label_files(spark, root)
+    made_up = spark.createDataFrame(
+        [
+            (9_000_000_000_001, "made_up_no_header.csv", "csv", None, dt.datetime(2026, 1, 1), None, "\n"),
+            (9_000_000_000_002, "made_up_no_sep.csv", "csv", None, dt.datetime(2026, 1, 1),
+             "ImageID,LabelName,Confidence", None),
+        ],
+        files.schema,
+    )
+    return files.unionByName(made_up)
+
+
+def test_every_csv_file_gets_a_report_row(spark, tmp_path):
+    from labelsieve.sources import tables
+
+    root = _root("odd")
+    files = _manifest_with_unreadable_files(spark, root)
+    lines = tables.label_lines(spark, root)
+    for run in (
+        lambda: p.run_typed_etl(spark, files, lines, str(tmp_path / "typed")),
+        lambda: p.run_csv_label_etl(spark, files, lines, str(tmp_path / "csv"), [root]),
+    ):
+        got = {r["file_id"]: r for r in run().collect()}
+        no_header, no_sep = got[9_000_000_000_001], got[9_000_000_000_002]
+        assert no_header["success"] is False and no_header["initial_count"] is None
+        assert no_sep["success"] is True
+        assert (no_sep["initial_count"], no_sep["transformed_count"], no_sep["filtered_count"]) == (0, 0, 0)
+
+
+def test_unreadable_files_still_get_checked(spark):
+    from labelsieve.operators import checks
+    from labelsieve.operators.deliveries import ragged_record_report
+    from labelsieve.plans.check_jobs import landing_suite
+    from labelsieve.sources import tables
+
+    root = _root("odd")
+    files = _manifest_with_unreadable_files(spark, root)
+    lines = tables.label_lines(spark, root)
+    suite = [
+        checks.Check(1, "require_columns", "ImageID"),
+        checks.Check(2, "expect_row_count_between", None, {"min_value": 1}),
+    ]
+    got = {(r["file_id"], r["position"]): r for r in landing_suite(files, lines, suite).collect()}
+    assert got[(9_000_000_000_001, 1)]["success"] is False
+    assert got[(9_000_000_000_002, 1)]["success"] is True
+    for fid in (9_000_000_000_001, 9_000_000_000_002):
+        assert got[(fid, 2)]["success"] is False and got[(fid, 2)]["observed"] == "0"
+    report = {r["file_id"]: r for r in ragged_record_report(files, lines).collect()}
+    for fid in (9_000_000_000_001, 9_000_000_000_002):
+        assert report[fid]["records"] == 0 and report[fid]["sound_records"] == 0
