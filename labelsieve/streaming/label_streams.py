@@ -76,23 +76,48 @@ def start_file_filter_stats(
     """Keep per-file counts of rows read, kept and dropped as rows land.
 
     The counts are streaming aggregation state (one row per file) kept in the
-    checkpoint; after every micro-batch the whole current table replaces the
-    sink, so re-running a batch after a restart writes the same table again.
+    checkpoint. Each micro-batch writes only the files whose counts changed,
+    into its own ``batch_id=<n>`` folder of the sink; a batch re-run after a
+    restart replaces just its own folder with the same rows. Read the current
+    counts with ``read_file_filter_stats``.
     """
     rows = landing_parquet_stream(spark, landing, schema, max_files_per_trigger)
     counts = stats.filter_stats_by(rows, ["file_id"], kept_by_blank(key))
 
-    def replace_sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(sink)
+        )
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_sink)
+        .foreachBatch(write_changes)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def read_file_filter_stats(spark: SparkSession, sink: str) -> DataFrame:
+    """The current per-file counts of ``start_file_filter_stats``: for each
+    file, its row from the latest batch that changed it (a partial aggregate,
+    so a file updated in many batches is never gathered in one task)."""
+    latest = (
+        spark.read.parquet(sink)
+        .groupBy("file_id")
+        .agg(F.max(F.struct("batch_id", "initial_count", "transformed_count", "filtered_count")).alias("m"))
+    )
+    return latest.select(
+        "file_id",
+        F.col("m.initial_count").alias("initial_count"),
+        F.col("m.transformed_count").alias("transformed_count"),
+        F.col("m.filtered_count").alias("filtered_count"),
+    )
+
+
 def start_csv_file_ingest(
     spark: SparkSession,
     landing: str,
