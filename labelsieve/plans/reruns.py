@@ -31,7 +31,14 @@ from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
 from labelsieve.sources.records import read_delivered_csv
 from labelsieve.sources.tables import LABEL_COLUMNS
-from labelsieve.workspace import broadcast_if_small, new_run_id, path_exists, refuse_overlap, work_dir
+from labelsieve.workspace import (
+    broadcast_if_small,
+    new_run_id,
+    path_exists,
+    refuse_overlap,
+    restrict_to_keys,
+    work_dir,
+)
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +59,15 @@ def keep_for_variant(variant: F.Column, key: str = KEY) -> F.Column:
 
 
 def _delivered_label_rows(files: DataFrame, lines: DataFrame, label_rows: DataFrame) -> DataFrame:
-    """Label rows of the given deliveries, CSV and Parquet alike.
+    """Label rows of the given deliveries, CSV and Parquet alike; the record
+    and row tables are read only for those deliveries' file ids.
 
     Columns: file_id, line_no, ImageID, LabelName, Confidence.
     """
-    from_csv = read_delivered_csv(files.where(F.col("format") == "csv"), lines)
+    csv_files = files.where(F.col("format") == "csv")
+    from_csv = read_delivered_csv(csv_files, restrict_to_keys(lines, csv_files, "file_id"))
     parquet_ids = files.where(F.col("format") == "parquet").select("file_id")
-    from_parquet = label_rows.join(broadcast_if_small(parquet_ids), "file_id", "left_semi")
+    from_parquet = restrict_to_keys(label_rows, parquet_ids, "file_id")
     cols = ["file_id", "line_no", *LABEL_COLUMNS]
     return from_csv.select(*cols).unionByName(from_parquet.select(*cols))
 
@@ -118,7 +127,7 @@ def rerun_stopped_inputs(
     targets = spark.read.parquet(targets_path)
 
     runnable = broadcast_if_small(targets.where("has_key").select("file_id", "run_id", "variant"))
-    delivered = files.join(runnable.select("file_id"), "file_id", "left_semi")
+    delivered = restrict_to_keys(files, runnable, "file_id")
     rows = _delivered_label_rows(delivered, lines, label_rows).join(runnable, "file_id")
     keep = keep_for_variant(F.col("variant"), key)
     kept = rows.where(keep)

@@ -19,7 +19,7 @@ from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
 from labelsieve.plans._sql import KEPT_SQL
 from labelsieve.sources.tables import LABEL_COLUMNS
-from labelsieve.workspace import broadcast_if_small, new_run_id, work_dir
+from labelsieve.workspace import new_run_id, restrict_to_keys, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def _kept_label_rows(spark: SparkSession, root: str, delivered_before: str | Non
     if delivered_before is None:
         return rows
     early = tables.label_files(spark, root).where(F.col("delivered_at") < F.lit(delivered_before).cast("timestamp_ntz"))
-    return rows.join(broadcast_if_small(early.select("file_id")), "file_id", "left_semi")
+    return restrict_to_keys(rows, early, "file_id")
 
 
 def _run_seq(spark: SparkSession, run_ids: list[str]) -> DataFrame:

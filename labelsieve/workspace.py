@@ -90,6 +90,25 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return s.getFileSystem(conf).rename(s, d)
 
 
+# Largest key set turned into an IN filter that reaches the Parquet scan.
+DEFAULT_FILTER_KEYS = 10_000
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int = DEFAULT_FILTER_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value is among the ``keys`` rows.
+
+    A key set of at most ``max_keys`` distinct values (counted first) becomes
+    an IN filter, which Parquet scans use to skip row groups, so picking a few
+    files out of a large table does not read all of it. A larger set is a
+    semi-join, broadcast when its size allows.
+    """
+    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    if distinct.count() <= max_keys:
+        values = [r[0] for r in distinct.collect()]
+        return df.where(F.col(column).isin(values))
+    return df.join(broadcast_if_small(distinct), column, "left_semi")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; otherwise leave the join
     to the planner (sort-merge, with adaptive skew handling)."""

@@ -65,3 +65,21 @@ def test_per_file_preview_is_cut_before_the_shuffle(spark, sf0001):
 def test_duplicate_report_scans_once(spark, sf0001):
     plan = plan_of(profile_jobs.duplicate_label_report(spark, sf0001))
     assert plan.count("Scan parquet") == 1, plan
+
+
+def test_few_keys_reach_the_scan_as_a_filter(spark, sf0001):
+    from labelsieve.workspace import restrict_to_keys
+
+    rows = tables.label_rows(spark, sf0001)
+    keys = rows.select("file_id").distinct().limit(3)
+    plan = plan_of(restrict_to_keys(rows, keys, "file_id"))
+    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [IsNotNull(file_id), In(file_id" in plan, plan
+
+
+def test_many_keys_become_a_semi_join(spark, sf0001):
+    from labelsieve.workspace import restrict_to_keys
+
+    rows = tables.label_rows(spark, sf0001)
+    picked = restrict_to_keys(rows, rows.select("file_id"), "file_id", max_keys=1)
+    assert "LeftSemi" in plan_of(picked)
+    assert picked.count() == rows.count()
