@@ -45,7 +45,6 @@ from labelsieve.sources.tables import LABEL_COLUMNS
 from labelsieve.workspace import (
     broadcast_if_small,
     new_run_id,
-    path_exists,
     refuse_overlap,
     work_dir,
 )
@@ -125,10 +124,10 @@ def run_csv_label_etl(
     report = spark.read.parquet(report_path)
 
     # A run that kept no rows still gets its location, holding just the header.
-    empty_runs = report.where("success AND transformed_count = 0").select("output_path")
-    for r in empty_runs.toLocalIterator():
-        if not path_exists(spark, r["output_path"]):
-            sinks.write_header_only_csv(spark, r["output_path"], LABEL_COLUMNS)
+    empty_runs = report.where("success AND transformed_count = 0").select(
+        F.regexp_extract("output_path", "run_id=([^/]*)$", 1).alias("run_id")
+    )
+    sinks.write_header_only_runs(empty_runs, runs_root, LABEL_COLUMNS)
 
     last = (
         report.where("success")

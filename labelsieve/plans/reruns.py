@@ -164,16 +164,15 @@ def rerun_stopped_inputs(
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
 
-    # A rerun that kept no rows still gets its location: a header-only CSV, or
-    # an empty Parquet dataset with the label columns.
-    empty = report.where("success AND transformed_count = 0").select("variant", "output_path")
+    # A rerun that kept no rows still gets its location: a header-only CSV
+    # (one write for all of them), or an empty Parquet dataset with the label
+    # columns, written one by one since a partitioned write cannot make an
+    # empty partition.
+    empty = report.where("success AND transformed_count = 0")
+    sinks.write_header_only_runs(empty.where("variant = 'csv'"), csv_root, LABEL_COLUMNS)
     empty_schema = ", ".join(f"{c} string" for c in LABEL_COLUMNS)
-    for r in empty.toLocalIterator():
-        if path_exists(spark, r["output_path"]):
-            continue
-        if r["variant"] == "csv":
-            sinks.write_header_only_csv(spark, r["output_path"], LABEL_COLUMNS)
-        else:
+    for r in empty.where("variant <> 'csv'").select("output_path").toLocalIterator():
+        if not path_exists(spark, r["output_path"]):
             spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(r["output_path"])
 
     last_csv = (

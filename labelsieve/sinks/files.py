@@ -45,19 +45,26 @@ def read_csv_files(spark: SparkSession, path: str, schema: str | None = None, mu
     return reader.csv(path)
 
 
-def write_header_only_csv(spark: SparkSession, path: str, columns: list[str]) -> None:
-    """Create ``path`` holding one CSV part file with just the header line, for
-    a run that kept no rows (Spark writes no folder for an empty partition)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-00000.csv")
-    fs = target.getFileSystem(conf)
-    out = fs.create(target, False)
-    try:
-        header = ",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\r\n') else c for c in columns)
-        out.write(bytearray((header + "\n").encode("utf-8")))
-    finally:
-        out.close()
+def csv_header_line(columns: list[str]) -> str:
+    """The header line of a CSV with these columns, quoted where needed."""
+    return ",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\r\n') else c for c in columns)
+
+
+def write_header_only_runs(runs: DataFrame, root: str, columns: list[str], run_col: str = "run_id") -> None:
+    """Give every run in ``runs`` its ``root/run_id=<id>`` location holding one
+    CSV file with just the header line, all in one distributed write.
+
+    For runs that kept no rows: a partitioned write makes no folder for an
+    empty partition, so those runs would otherwise have no output at all.
+    """
+    (
+        runs.select(run_col)
+        .distinct()
+        .select(run_col, F.lit(csv_header_line(columns)).alias("value"))
+        .write.mode("append")
+        .partitionBy(run_col)
+        .text(root)
+    )
 
 
 def split_sink(df: DataFrame, path: str, status: Column, clean: str = "clean") -> tuple[int, int]:

@@ -168,6 +168,10 @@ def test_every_csv_file_gets_a_report_row(spark, tmp_path):
         assert no_header["success"] is False and no_header["initial_count"] is None
         assert no_sep["success"] is True
         assert (no_sep["initial_count"], no_sep["transformed_count"], no_sep["filtered_count"]) == (0, 0, 0)
+        if "output_path" in no_sep:
+            # A CSV run that kept nothing still has its location, with just the header.
+            back = sinks.read_csv_files(spark, no_sep["output_path"])
+            assert back.columns == ["ImageID", "LabelName", "Confidence"] and back.count() == 0
 
 
 def test_unreadable_files_still_get_checked(spark):
