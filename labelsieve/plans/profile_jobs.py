@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelsieve.functions.text import kept_by_blank
-from labelsieve.plans._sql import KEPT_SQL
+from labelsieve.functions.text import WHITESPACE_CLASS, has_edge_whitespace, is_na_token, kept_by_blank
+from labelsieve.operators.deliveries import BOOLEAN_VALUES, DECIMAL_PATTERN
+from labelsieve.plans._sql import KEPT_SQL, NA_LIST_SQL
 from labelsieve.sources import tables
 from labelsieve.workspace import broadcast_if_small
 
@@ -97,3 +98,59 @@ d AS (SELECT r.file_id, date_diff('microsecond', f.first_landed_at, r.landed_at)
 SELECT file_id, count(*) AS rows, count(*) FILTER (WHERE delay > {LATE_AFTER_SECONDS}) AS late_rows,
        max(delay) / 3600.0 AS max_delay_hours
 FROM d GROUP BY file_id"""
+
+
+def confidence_kind(c: F.Column) -> F.Column:
+    """What a Confidence value is, one kind per value, checked in this order:
+    'missing' (NULL or empty), 'na_token', 'padded' (whitespace at either
+    end), 'positive' ('1'), 'negative' ('0'), 'other_number' (any other
+    decimal number, such as '1.0' or '0.87'), 'true_false' (a true/false
+    word), else 'other'."""
+    return (
+        F.when(c.isNull() | (c == ""), "missing")
+        .when(is_na_token(c), "na_token")
+        .when(has_edge_whitespace(c), "padded")
+        .when(c == "1", "positive")
+        .when(c == "0", "negative")
+        .when(c.rlike(DECIMAL_PATTERN), "other_number")
+        .when(c.isin(*BOOLEAN_VALUES), "true_false")
+        .otherwise("other")
+    )
+
+
+CONFIDENCE_KINDS = ["positive", "negative", "other_number", "true_false", "na_token", "missing", "padded", "other"]
+
+
+def confidence_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: how its Confidence values split into kinds.
+
+    Sizes the values outside the 1/0 convention, which decide whether a typed
+    read makes Confidence an integer, a decimal or a string column. One
+    grouped partial aggregate over the label rows.
+    """
+    kind = confidence_kind(F.col("Confidence"))
+    rows = tables.label_rows(spark, root).select("file_id", kind.alias("kind"))
+    return rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in CONFIDENCE_KINDS],
+    )
+
+
+_WS_SQL = "[" + WHITESPACE_CLASS + "]"
+_BOOLEAN_LIST_SQL = ", ".join(f"'{v}'" for v in BOOLEAN_VALUES)
+
+CONFIDENCE_VALUE_PROFILE_SQL = f"""
+WITH k AS (
+  SELECT file_id, CASE
+    WHEN Confidence IS NULL OR Confidence = '' THEN 'missing'
+    WHEN Confidence IN ({NA_LIST_SQL}) THEN 'na_token'
+    WHEN regexp_matches(Confidence, '^{_WS_SQL}|{_WS_SQL}$') THEN 'padded'
+    WHEN Confidence = '1' THEN 'positive'
+    WHEN Confidence = '0' THEN 'negative'
+    WHEN regexp_matches(Confidence, '{DECIMAL_PATTERN}') THEN 'other_number'
+    WHEN Confidence IN ({_BOOLEAN_LIST_SQL}) THEN 'true_false'
+    ELSE 'other' END AS kind
+  FROM label_rows)
+SELECT file_id, count(*) AS rows,
+       {", ".join(f"count(*) FILTER (WHERE kind = '{k}') AS {k}" for k in CONFIDENCE_KINDS)}
+FROM k GROUP BY file_id"""

@@ -30,6 +30,7 @@ JOBS = [
     check_jobs.landing_suite_per_file,
     runlog_jobs.quality_gate,
     profile_jobs.class_code_profile,
+    profile_jobs.confidence_value_profile,
 ]
 
 
