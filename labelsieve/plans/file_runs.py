@@ -30,7 +30,7 @@ from labelsieve.functions.text import kept_by_blank, kept_by_null
 from labelsieve.operators import checks
 from labelsieve.operators.deliveries import cast_to_types, infer_frame_types
 from labelsieve.sinks import files as sinks
-from labelsieve.sources.files import scan_csv, with_line_order
+from labelsieve.sources.files import LINE_ORDER, scan_csv, with_line_order
 from labelsieve.workspace import new_run_id, refuse_overlap
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def csv_file_etl(
             holder["path"] = sinks.versioned_sink(spark, kept.select(*columns), f"{output_root}/runs", run_id, "csv")
 
         read, kept = _counted_write(df, kept_by_blank(key), write)
-        ordered = with_line_order(df).where(kept_by_blank(key)).orderBy("_file", "_line").select(*columns)
+        ordered = with_line_order(df).where(kept_by_blank(key)).orderBy(*LINE_ORDER).select(*columns)
         sample = _sample(ordered, blank_as_empty=True)
         sinks.publish_latest(spark, holder["path"], f"{output_root}/latest", "csv")
         stats = {"initial_count": read, "transformed_count": kept, "filtered_count": read - kept}

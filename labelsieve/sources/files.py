@@ -55,14 +55,26 @@ def scan_csv(
     )
 
 
+LINE_ORDER = ["_file", "_block", "_line"]
+
+
 def with_line_order(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_line`` so rows can be put back in file order.
+    """Add ``_file``, ``_block`` and ``_line``; ordering by ``LINE_ORDER``
+    puts rows back in file order.
 
-    Within a task, rows come in file order, and each file is read whole by one
-    task when line breaks may be quoted; the id Spark assigns per task is
-    increasing in that order.
+    A file is read in splits (one split when line breaks may be quoted), each
+    split by one task, and a task reads its rows in file order. Splits are
+    ordered by their start offset in the file, and rows within a split by the
+    id Spark assigns, which increases within a task. The order of the tasks
+    themselves does not matter.
     """
-    return df.withColumns({"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()})
+    return df.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_block": F.col("_metadata.file_block_start"),
+            "_line": F.monotonically_increasing_id(),
+        }
+    )
 
 
 def scan_parquet(spark: SparkSession, paths: str | list[str]) -> DataFrame:

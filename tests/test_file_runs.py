@@ -137,3 +137,26 @@ def test_strict_headers_reject_reordered_files(spark):
     assert scan_csv(spark, folder).count() == 2
     with pytest.raises(Exception):
         scan_csv(spark, folder, strict_headers=True).collect()
+
+
+def test_line_order_survives_split_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from labelsieve.sources.files import LINE_ORDER, scan_csv, with_line_order
+
+    # A made-up file large enough to be read in several splits.
+    path = tmp_path / "big.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("ImageID,LabelName,Confidence\n")
+        for i in range(200_000):
+            f.write(f"{i:016x},/m/{i % 97:05d},1\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        df = scan_csv(spark, str(path), multiline=False)
+        assert df.rdd.getNumPartitions() > 2
+        first = [r["ImageID"] for r in with_line_order(df).orderBy(*LINE_ORDER).limit(5).collect()]
+        last = [r["ImageID"] for r in with_line_order(df).orderBy(*[F.desc(c) for c in LINE_ORDER]).limit(1).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert first == [f"{i:016x}" for i in range(5)]
+    assert last == [f"{199_999:016x}"]
