@@ -103,8 +103,9 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int
     semi-join, broadcast when its size allows.
     """
     distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
-    if distinct.count() <= max_keys:
-        values = [r[0] for r in distinct.collect()]
+    # At most max_keys + 1 values reach the driver: enough to tell the cases apart.
+    values = [r[0] for r in distinct.limit(max_keys + 1).collect()]
+    if len(values) <= max_keys:
         return df.where(F.col(column).isin(values))
     return df.join(broadcast_if_small(distinct), column, "left_semi")
 
