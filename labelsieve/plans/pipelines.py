@@ -300,6 +300,7 @@ def run_typed_etl(
     layout_ids = spark.createDataFrame(
         [(r["layout_key"], i) for i, r in enumerate(distinct_layouts)], "layout_key string, layout_idx int"
     )
+    # The layout ids were just collected, so their (small) size is known.
     keyed = layouts.where("has_key").join(F.broadcast(layout_ids), "layout_key").select("file_id", "layout_idx", "key_pos")
 
     hdr = csv_headers(files).select("file_id", "n_names")
