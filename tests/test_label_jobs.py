@@ -1,4 +1,4 @@
-"""Label-row jobs against their reference SQL, on the sf0.01 tables."""
+"""Label-row jobs against their reference SQL, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -29,8 +29,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, scale):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(job(spark, root), root, sql)
 
 
 def test_preview_in_file_order(spark, sf001):

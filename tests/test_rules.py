@@ -221,3 +221,38 @@ def test_publish_latest_replaces_whole_snapshot(spark):
     names = sorted(os.listdir(base))
     assert names[:2] == ["latest", "latest.retired-" + names[1].split("-", 1)[1]] and names[2:] == ["runs"]
     assert sorted(r.ImageID for r in spark.read.parquet(os.path.join(base, names[1])).collect()) == ["a", "b"]
+
+
+# Keys drawn from whitespace of every kind, look-alike characters, NA tokens
+# and ordinary text, so that the rules meet their edge cases.
+_key_chars = st.sampled_from(list(" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2000\u2003\u200a\u2028\u202f\u3000\u200b\ufeffaZ0#/"))
+_keys = st.one_of(
+    st.none(),
+    st.sampled_from(["NA", "null", "NaN", "#N/A", "n/a", "", "na", "Null "]),
+    st.text(_key_chars, max_size=6),
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_keys, min_size=1, max_size=30))
+def test_rules_match_python_and_are_idempotent(spark, keys):
+    from labelsieve.functions.text import NA_TOKENS
+
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "line_no long, ImageID string")
+    blank = {r["line_no"] for r in cleaning.drop_blank_keys(df).collect()}
+    na = {r["line_no"] for r in cleaning.drop_na_keys(df).collect()}
+    assert blank == {i for i, k in enumerate(keys) if k is not None and k.strip() != ""}
+    assert na == {i for i, k in enumerate(keys) if k is not None and k not in NA_TOKENS}
+    twice = cleaning.drop_blank_keys(cleaning.drop_blank_keys(df))
+    assert {r["line_no"] for r in twice.collect()} == blank
+
+
+def test_per_file_counts_do_not_depend_on_partitioning(spark):
+    rows = [(i % 7, i, None if i % 5 == 0 else (" " if i % 3 == 0 else f"k{i}")) for i in range(500)]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, ImageID string")
+    keep = kept_by_blank("ImageID")
+
+    def counts(d):
+        return sorted(tuple(r) for r in stats.filter_stats_by(d, ["file_id"], keep).collect())
+
+    assert counts(df.repartition(1)) == counts(df.repartition(13)) == counts(df.repartition(3, "file_id"))
