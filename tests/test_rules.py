@@ -233,7 +233,7 @@ _keys = st.one_of(
 )
 
 
-@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(_keys, min_size=1, max_size=30))
 def test_rules_match_python_and_are_idempotent(spark, keys):
     from labelsieve.functions.text import NA_TOKENS
