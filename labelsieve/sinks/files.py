@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labelsieve.functions.csvtext import CSV_READ_OPTIONS
-from labelsieve.workspace import path_exists, rename_path
+from labelsieve.workspace import new_run_id, path_exists, rename_path
 
 # Options for Spark's CSV writer: header line, minimal quoting with doubled
 # quotes, and values written exactly as they are (no trimming).
@@ -107,10 +107,13 @@ def run_location(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 
 
-def versioned_sink(spark: SparkSession, df: DataFrame, root: str, run_id: str, fmt: str = "parquet") -> str:
+def versioned_sink(
+    spark: SparkSession, df: DataFrame, root: str, run_id: str | None = None, fmt: str = "parquet"
+) -> str:
     """Write one run to its own location under ``root``; fail rather than
-    overwrite an existing run. Returns the run's location."""
-    path = run_location(root, run_id)
+    overwrite an existing run. Without a ``run_id`` a new one is made from the
+    format, the UTC start time and a unique suffix. Returns the run's location."""
+    path = run_location(root, run_id or new_run_id(fmt))
     if path_exists(spark, path):
         raise FileExistsError(f"run output {path} already exists")
     writer = df.write.mode("errorifexists")

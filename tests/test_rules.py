@@ -256,3 +256,12 @@ def test_per_file_counts_do_not_depend_on_partitioning(spark):
         return sorted(tuple(r) for r in stats.filter_stats_by(d, ["file_id"], keep).collect())
 
     assert counts(df.repartition(1)) == counts(df.repartition(13)) == counts(df.repartition(3, "file_id"))
+
+
+def test_versioned_sink_names_a_new_run_when_none_is_given(spark):
+    root = tempfile.mkdtemp(prefix="versioned-")
+    df = spark.createDataFrame([("a",)], "ImageID string")
+    first = sinks.versioned_sink(spark, df, root, fmt="csv")
+    second = sinks.versioned_sink(spark, df, root, fmt="csv")
+    assert first != second and os.path.basename(first).startswith("run_id=csv_")
+    assert sinks.read_history(spark, root, "csv").count() == 2
