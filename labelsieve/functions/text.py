@@ -68,9 +68,9 @@ def kept_by_blank(c: Column | str) -> Column:
     return c.isNotNull() & F.coalesce(has_non_blank(c), F.lit(False))
 
 
-def is_na_token(c: Column | str) -> Column:
-    """True when the value equals one of ``NA_TOKENS`` exactly; False for NULL."""
-    return F.coalesce(_col(c).isin(*NA_TOKENS), F.lit(False))
+def is_na_token(c: Column | str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
+    """True when the value equals one of ``tokens`` exactly; False for NULL."""
+    return F.coalesce(_col(c).isin(*tokens), F.lit(False))
 
 
 def kept_by_na(c: Column | str) -> Column:
@@ -79,10 +79,10 @@ def kept_by_na(c: Column | str) -> Column:
     return c.isNotNull() & ~is_na_token(c)
 
 
-def na_to_null(c: Column | str) -> Column:
-    """The value, or NULL when it equals an NA token."""
+def na_to_null(c: Column | str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
+    """The value, or NULL when it equals one of ``tokens`` (the NA tokens)."""
     c = _col(c)
-    return F.when(~is_na_token(c), c)
+    return F.when(~is_na_token(c, tokens), c)
 
 
 def strip_whitespace(c: Column | str) -> Column:

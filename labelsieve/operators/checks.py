@@ -130,6 +130,16 @@ def reconcile_counts(read_back_count: Column, expected_count: Column) -> Column:
     )
 
 
+def reconcile_written(expected: DataFrame, written: DataFrame) -> DataFrame:
+    """``reconcile_counts`` of two tables: the rows meant to be written and the
+    rows read back. Both are counted in one aggregate over a tagged union (no
+    join); one result row."""
+    tagged = expected.select(F.lit(False).alias("_back")).unionByName(written.select(F.lit(True).alias("_back")))
+    counts = tagged.agg(F.count_if("_back").alias("back"), F.count_if(~F.col("_back")).alias("expected"))
+    r = reconcile_counts(F.col("back"), F.col("expected"))
+    return counts.select(*[r[f].alias(f) for f in CHECK_FIELDS])
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared check of a suite."""

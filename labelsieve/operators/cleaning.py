@@ -17,15 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelsieve.functions.text import kept_by_blank, kept_by_na, kept_by_null, na_to_null
+from labelsieve.functions.text import NA_TOKENS, kept_by_blank, kept_by_na, kept_by_null, na_to_null
 
 
-def normalize_na(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Replace NA tokens with NULL in the given (default: all string) columns."""
+def normalize_na(df: DataFrame, columns: list[str] | None = None, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """Replace NA tokens (exact matches of ``tokens``) with NULL in the given
+    (default: all string) columns."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     targets = set(columns)
-    return df.select(*[na_to_null(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
+    return df.select(*[na_to_null(F.col(c), tokens).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
 def drop_null_keys(df: DataFrame, key: str = "ImageID") -> DataFrame:

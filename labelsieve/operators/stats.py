@@ -64,15 +64,21 @@ def null_count_per_column(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*pairs)))
 
 
-def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+def preview(df: DataFrame, order_by: list[str], n: int = 5, pad: bool = False) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, numbered from 1 as ``rank``.
+    With ``pad``, NULL text values are shown as the empty string, as a run
+    report shows absent fields.
 
     Runs as a bounded top-n: each task keeps its own first n rows and only
     those meet in the final merge.
     """
     head = df.orderBy(*order_by).limit(n)
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order_by)).cast("int"))
-    return ranked.select("rank", *df.columns)
+    out = ranked.select("rank", *df.columns)
+    if pad:
+        text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        out = out.na.fill("", text)
+    return out
 
 
 def first_rows_per_group(

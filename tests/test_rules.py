@@ -265,3 +265,23 @@ def test_versioned_sink_names_a_new_run_when_none_is_given(spark):
     second = sinks.versioned_sink(spark, df, root, fmt="csv")
     assert first != second and os.path.basename(first).startswith("run_id=csv_")
     assert sinks.read_history(spark, root, "csv").count() == 2
+
+
+def test_normalize_na_with_own_tokens(spark):
+    df = spark.createDataFrame([("NA", "missing"), ("x", "?")], "a string, b string")
+    got = cleaning.normalize_na(df, tokens=("missing", "?")).collect()
+    assert [tuple(r) for r in got] == [("NA", None), ("x", None)]
+
+
+def test_preview_pads_missing_text(spark):
+    df = spark.createDataFrame([(2, None), (1, "a"), (3, "c")], "line_no long, ImageID string")
+    got = stats.preview(df, ["line_no"], n=2, pad=True).collect()
+    assert [tuple(r) for r in got] == [(1, 1, "a"), (2, 2, "")]
+
+
+def test_reconcile_written_tables(spark):
+    written = spark.createDataFrame([("a",), ("b",)], "ImageID string")
+    ok = checks.reconcile_written(written, written).first()
+    short = checks.reconcile_written(written, written.limit(1)).first()
+    assert ok["success"] is True and ok["observed"] == "2" and ok["element_count"] == 2
+    assert short["success"] is False and short["observed"] == "1"
