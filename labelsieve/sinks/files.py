@@ -28,10 +28,23 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def csv_write_options(data_columns: int) -> dict:
+    """Writer options for a CSV with this many data columns.
+
+    With a single column, a NULL would otherwise be written as an empty line,
+    which CSV readers skip, so the row would be lost; it is written as a
+    quoted empty field instead (as Python's CSV writer does for a lone empty
+    field), which reads back as NULL.
+    """
+    if data_columns == 1:
+        return {**CSV_WRITE_OPTIONS, "nullValue": '""'}
+    return CSV_WRITE_OPTIONS
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header, replacing the target by default. Zero rows
     still give a header. NULL and the empty string both read back as NULL."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**csv_write_options(len(df.columns))).csv(path)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
@@ -118,7 +131,7 @@ def versioned_sink(
         raise FileExistsError(f"run output {path} already exists")
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        writer.options(**csv_write_options(len(df.columns))).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -134,7 +147,7 @@ def versioned_sink_many(df: DataFrame, root: str, run_col: str = "run_id", fmt:
     """
     writer = df.write.mode("append").partitionBy(run_col)
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(root)
+        writer.options(**csv_write_options(len(df.columns) - 1)).csv(root)
     else:
         writer.parquet(root)
 

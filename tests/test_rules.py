@@ -285,3 +285,14 @@ def test_reconcile_written_tables(spark):
     short = checks.reconcile_written(written, written.limit(1)).first()
     assert ok["success"] is True and ok["observed"] == "2" and ok["element_count"] == 2
     assert short["success"] is False and short["observed"] == "1"
+
+
+def test_single_column_csv_keeps_null_and_empty_rows(spark):
+    root = tempfile.mkdtemp(prefix="single-")
+    df = spark.createDataFrame([(None,), ("",), ("a",), (" ",)], "ImageID string")
+    sinks.csv_sink(df, root)
+    back = sorted((r[0] for r in sinks.read_csv_files(spark, root, "ImageID STRING").collect()), key=str)
+    assert back == sorted([None, None, "a", " "], key=str)
+    runs = os.path.join(root, "runs")
+    sinks.versioned_sink_many(df.withColumn("run_id", F.lit("r1")), runs, fmt="csv")
+    assert sinks.read_history(spark, runs, "csv").count() == 4
