@@ -160,3 +160,27 @@ def test_line_order_survives_split_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert first == [f"{i:016x}" for i in range(5)]
     assert last == [f"{199_999:016x}"]
+
+
+def test_header_only_file_counts_zero_and_keeps_its_header(spark):
+    base = tempfile.mkdtemp()
+    path = _write(os.path.join(base, "in"), "h.csv", "ImageID,LabelName,Confidence\n")
+    report = fr.csv_file_etl(spark, path, os.path.join(base, "out"))
+    assert report.success, report.error
+    assert report.statistics == {"initial_count": 0, "transformed_count": 0, "filtered_count": 0}
+    assert report.sample_rows == []
+    back = sinks.read_csv_files(spark, report.output_path)
+    assert back.columns == ["ImageID", "LabelName", "Confidence"] and back.count() == 0
+    validated = fr.validated_csv_file_ingest(spark, path, os.path.join(base, "validated"))
+    failed = [c["check"] for c in validated.checks if not c["success"]]
+    assert not validated.success and failed == ["expect_row_count_between"]
+
+
+def test_zero_byte_file_and_missing_path_fail_without_writing(spark):
+    base = tempfile.mkdtemp()
+    empty = _write(os.path.join(base, "in"), "empty.csv", "")
+    for path in (empty, os.path.join(base, "in", "absent.csv")):
+        out = os.path.join(base, "out_" + os.path.basename(path))
+        report = fr.csv_file_etl(spark, path, out)
+        assert not report.success and report.error
+        assert not os.path.exists(out)
