@@ -86,9 +86,9 @@ def _mangle(names):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_csv_scan_typed_matches_brute_force(spark, scale):
-    root = _root(scale)
+def _python_types(root):
+    """Brute force: (file_id, column, inferred type, missing values) per CSV
+    delivery and header column, from Python's CSV reader."""
     want = []
     for fid, (names, records) in _python_deliveries(root).items():
         for i, name in enumerate(_mangle(names)):
@@ -106,5 +106,21 @@ def test_csv_scan_typed_matches_brute_force(spark, scale):
             else:
                 t = "string"
             want.append((fid, name, t, sum(v is None for v in vals)))
+    return want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_scan_typed_matches_brute_force(spark, scale):
+    root = _root(scale)
     _, got = rows_of(d.csv_scan_typed(spark, root))
-    assert sorted(got) == sorted(want)
+    assert sorted(got) == sorted(_python_types(root))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_type_drift_matches_brute_force(spark, scale):
+    from collections import Counter
+
+    root = _root(scale)
+    want = Counter((name, t) for _, name, t, _ in _python_types(root))
+    _, got = rows_of(d.type_drift_across_files(spark, root))
+    assert sorted(got) == sorted((name, t, n) for (name, t), n in want.items())
