@@ -62,3 +62,27 @@ def test_split_sink_writes_both_tables_in_one_pass(spark, tmp_path, scale):
     )
     assert sinks.read_clean(spark, path).columns == ["file_id", "line_no", "ImageID", "LabelName", "Confidence"]
     assert sinks.read_quarantine(spark, path).count() == held
+
+
+def test_validation_log_appends_without_rewriting(spark, tmp_path):
+    import os
+
+    from labelsieve.operators import checks
+    from labelsieve.sinks import files as sinks
+
+    results = checks.results_frame(
+        spark, [{"position": 1, "check": "expect_not_null", "column_name": "ImageID", "success": True,
+                 "observed": None, "element_count": 3, "unexpected_count": 0}]
+    )
+    path = str(tmp_path / "log")
+    sinks.append_validation_log(results, path, "run_a", "labels_strict")
+    first_files = {
+        os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+        for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")
+    }
+    sinks.append_validation_log(results, path, "run_b", "labels_strict")
+    for f, mtime in first_files.items():
+        assert os.path.getmtime(f) == mtime
+    log = spark.read.parquet(path).collect()
+    assert sorted(r["run_id"] for r in log) == ["run_a", "run_b"]
+    assert all(r["evaluated_at"] is not None and r["suite_name"] == "labels_strict" for r in log)
