@@ -18,7 +18,7 @@ from labelsieve.functions.csvtext import CSV_READ_OPTIONS, first_position, heade
 from labelsieve.functions.text import kept_by_blank, kept_by_null
 from labelsieve.operators import stats
 from labelsieve.sources.tables import LABEL_COLUMNS
-from labelsieve.workspace import broadcast_if_small
+from labelsieve.workspace import broadcast_if_small, path_exists
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -104,7 +104,12 @@ def start_file_filter_stats(
 def read_file_filter_stats(spark: SparkSession, sink: str) -> DataFrame:
     """The current per-file counts of ``start_file_filter_stats``: for each
     file, its row from the latest batch that changed it (a partial aggregate,
-    so a file updated in many batches is never gathered in one task)."""
+    so a file updated in many batches is never gathered in one task). Before
+    the first batch lands the table is empty."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame(
+            [], "file_id bigint, initial_count bigint, transformed_count bigint, filtered_count bigint"
+        )
     latest = (
         spark.read.parquet(sink)
         .groupBy("file_id")
