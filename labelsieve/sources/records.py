@@ -4,7 +4,7 @@ A CSV delivery is its header line (kept in the delivery manifest) plus its
 records, one row per record in a record table with the file id and the record's
 position. Reading a delivery means joining every record to its file's header
 names and picking columns by exact header name. The manifest has one row per
-file, so it is broadcast after its size is checked; the record table is
+file, so it is broadcast after its size is measured; the record table is
 scanned once and is not shuffled for parsing (a table too small to fill the
 cores is first spread over them, see ``spread_if_narrow``).
 """
@@ -25,7 +25,7 @@ from labelsieve.functions.csvtext import (
 )
 from labelsieve.functions.text import BOM
 from labelsieve.sources.tables import LABEL_COLUMNS
-from labelsieve.workspace import DEFAULT_BROADCAST_ROWS
+from labelsieve.workspace import DEFAULT_BROADCAST_BYTES, estimated_bytes
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
@@ -56,12 +56,13 @@ class HeaderPlan:
     width: int
 
 
-def plan_headers(headers: DataFrame, width_expr, max_rows: int = DEFAULT_BROADCAST_ROWS) -> HeaderPlan:
-    """Measure the header table once: its row count decides the broadcast, and
-    ``width_expr`` gives how many leading fields each record must be parsed into."""
-    stats = headers.agg(F.count(F.lit(1)).alias("n"), F.max(width_expr).alias("w")).first()
-    n, w = stats["n"], stats["w"] or 1
-    return HeaderPlan(F.broadcast(headers) if n <= max_rows else headers, int(w))
+def plan_headers(headers: DataFrame, width_expr, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> HeaderPlan:
+    """Measure the header table once: its estimated size decides the
+    broadcast, and ``width_expr`` gives how many leading fields each record
+    must be parsed into."""
+    stats = headers.agg(estimated_bytes(headers).alias("b"), F.max(width_expr).alias("w")).first()
+    size, w = stats["b"], stats["w"] or 1
+    return HeaderPlan(F.broadcast(headers) if size <= max_bytes else headers, int(w))
 
 
 def non_empty_records(lines: DataFrame) -> DataFrame:

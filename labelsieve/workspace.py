@@ -14,12 +14,14 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task;
-# lookup rows here are a file id and a few short names, so about 20 MB at most.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest estimated size of a lookup side broadcast to every task. The size is
+# measured before broadcasting (see ``estimated_bytes``), far below Spark's own
+# limit on broadcast tables, so a manifest of millions of short rows is still
+# broadcast instead of shuffling the large side of the join.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -110,8 +112,15 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int
     return df.join(broadcast_if_small(distinct), column, "left_semi")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join
-    to the planner (sort-merge, with adaptive skew handling)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> Column:
+    """Aggregate estimating the in-memory size of ``df``'s rows: each row's
+    JSON text plus a fixed per-row overhead."""
+    row = F.to_json(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns]))
+    return F.coalesce(F.sum(F.length(row) + F.lit(32)), F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring the rows' size; otherwise leave
+    the join to the planner (sort-merge, with adaptive skew handling)."""
+    size = df.agg(estimated_bytes(df).alias("b")).first()["b"]
+    return F.broadcast(df) if size <= max_bytes else df

@@ -84,3 +84,18 @@ def test_many_keys_become_a_semi_join(spark, sf0001):
     picked = restrict_to_keys(rows, rows.select("file_id"), "file_id", max_keys=1)
     assert "LeftSemi" in plan_of(picked)
     assert picked.count() == rows.count()
+
+
+def test_broadcast_only_below_the_measured_size(spark, sf0001):
+    from labelsieve.workspace import broadcast_if_small
+
+    rows = tables.label_rows(spark, sf0001)
+    files = tables.label_files(spark, sf0001).select("file_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_of(rows.join(broadcast_if_small(files), "file_id"))
+        large = plan_of(rows.join(broadcast_if_small(files, max_bytes=10), "file_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
