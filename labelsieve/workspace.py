@@ -99,8 +99,8 @@ DEFAULT_FILTER_KEYS = 10_000
 def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int = DEFAULT_FILTER_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``column`` value is among the ``keys`` rows.
 
-    A key set of at most ``max_keys`` distinct values (counted first) becomes
-    an IN filter, which Parquet scans use to skip row groups, so picking a few
+    A key set of at most ``max_keys`` distinct values (collected in one
+    bounded job) becomes an IN filter, which Parquet scans use to skip row groups, so picking a few
     files out of a large table does not read all of it. A larger set is a
     semi-join, broadcast when its size allows.
     """
