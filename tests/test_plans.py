@@ -99,3 +99,16 @@ def test_broadcast_only_below_the_measured_size(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_only_narrow_record_tables_are_spread(spark):
+    from pyspark.sql import functions as F
+
+    from labelsieve.sources.records import spread_if_narrow
+
+    cores = spark.sparkContext.defaultParallelism
+    base = spark.range(1000).select((F.col("id") % 7).alias("file_id"), F.col("id").alias("line_no"))
+    narrow = plan_of(spread_if_narrow(base.coalesce(1)))
+    wide = plan_of(spread_if_narrow(base.repartition(cores * 2)))
+    assert "rangepartitioning(file_id" in narrow
+    assert "rangepartitioning" not in wide
