@@ -48,3 +48,16 @@ def test_missing_key_column_fails_with_status_1(spark, tmp_path, capsys):
     status = cli.main(["csv", str(path), str(tmp_path / "out")], spark=spark)
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert status == 1 and report["success"] is False and "ImageID" in report["error"]
+
+
+def test_module_entry_shows_usage():
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "labelsieve", "--help"], cwd=repo, capture_output=True, text=True, timeout=120
+    )
+    assert done.returncode == 0
+    assert "csv" in done.stdout and "validated" in done.stdout
