@@ -16,7 +16,8 @@ EMPTY_KEY_ROWS = {26, 34, 50}
 
 
 def _golden_rows():
-    """50 label rows shaped like a small delivery; rows 26, 34 and 50 lack a key."""
+    """50 label rows made up for the test, shaped like a small delivery; rows
+    26, 34 and 50 lack a key."""
     rows = []
     for i in range(1, 51):
         key = "" if i in EMPTY_KEY_ROWS else hashlib.md5(str(i).encode()).hexdigest()[:16]

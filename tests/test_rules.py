@@ -84,6 +84,9 @@ def normalize_row(df):
     return tuple(df.first())
 
 
+# CSV records made up for the test, deliberately awkward: quoted commas and
+# line breaks, doubled quotes, a trailing backslash, padding, short and long
+# rows, and characters that look like whitespace.
 ODD_RECORDS = [
     "a,b,c",
     '"a,1","b""q""",c',
