@@ -112,3 +112,12 @@ def test_only_narrow_record_tables_are_spread(spark):
     wide = plan_of(spread_if_narrow(base.repartition(cores * 2)))
     assert "rangepartitioning(file_id" in narrow
     assert "rangepartitioning" not in wide
+
+
+def test_no_keys_read_nothing(spark, sf0001):
+    from labelsieve.workspace import restrict_to_keys
+
+    rows = tables.label_rows(spark, sf0001)
+    picked = restrict_to_keys(rows, rows.select("file_id").where("false"), "file_id")
+    assert picked.count() == 0
+    assert "Scan parquet" not in plan_of(picked)
