@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from labelsieve.llm.byte_pairs import encode_and_decode
 from labelsieve.llm.embedding_duplicates import embedding_duplicates
+from labelsieve.llm.language import identify, learn_profiles
+from labelsieve.llm.line_duplicates import without_repeated_lines
 from labelsieve.llm.near_duplicates import near_duplicates
+from labelsieve.llm.packing import pack
+from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
+from labelsieve.llm.quality_rules import apply_rules, bucket_weights
 from labelsieve.llm.token_files import read_token_files, write_token_files
 from labelsieve.llm.worktables import WorkTables
 
@@ -30,6 +35,46 @@ def _tokenizer(folder: str | None) -> str:
         return f.read()
 
 
+def rule_verdicts(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Figures and verdict of the quality rules for every document. The trusted
+    corpus is the documents labelled good and not toxic; the raw one is all."""
+    docs = _table(spark, tables_folder, "documents").select("doc_id", "text")
+    trusted = _table(spark, tables_folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("trusted"))
+    weights = bucket_weights(docs.join(trusted, "doc_id", "left"))
+    return apply_rules(docs, weights).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
+
+
+def repeated_lines(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Every document without lines that near-copy an earlier one: doc_id, removed_lines (their places) and text."""
+    return without_repeated_lines(_table(spark, tables_folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "removed_lines", "text")
+
+
+def packed_sequences(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """All documents packed into training sequences of a byte-level model, whose
+    tokens are the bytes of the text and an end mark: one row per piece."""
+    docs = _table(spark, tables_folder, "documents")
+    return pack(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n_tokens")), "n_tokens")
+
+
+def document_languages(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The language of every document: doc_id, held_out, lang_pred and score. A
+    third of the documents, by a hash of their id, is held out from learning."""
+    docs = _table(spark, tables_folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify(docs.select("doc_id", "held_out", "text"), profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The quality of every document: doc_id, quality (0 to 1) and good. Words
+    typical of texts labelled toxic count as insults."""
+    docs = _table(spark, tables_folder, "documents").select("doc_id", "text")
+    learned = words_of_toxic_texts(docs, _table(spark, tables_folder, "labels"))
+    return classify(docs, insults={*INSULTS, *learned}).select("doc_id", "quality", "good")
+
+
 def token_files(spark: SparkSession, tables_folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Writes all documents as token ids to record files in order of doc_id and
     reads them back: doc_id, start (ids of all documents before it), n_tokens
