@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelsieve.llm.word_tokens import WordTokens, joined_runs
-from labelsieve.llm.words import pieces, split_words
+from labelsieve.llm.word_tokens import WordTokens, joined_runs, separate_words
+from labelsieve.llm.words import pieces
 
 _NONE = np.iinfo(np.int64).max
 
@@ -39,7 +39,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_column: str = "do
         pairs = BytePairs(tokenizer_json)
         encoder = WordTokens(pairs.encode_words)
         for piece in pieces(batches):
-            ids, bounds = encoder.of_texts(split_words(piece["text"]))
+            ids, bounds = encoder.of_texts(separate_words(piece["text"]))
             own = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [piece[id_column], pa.array(np.diff(bounds)), pa.array([i.astype("<u4").tobytes() for i in own], pa.binary()),

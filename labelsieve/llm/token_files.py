@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labelsieve.llm.record_files import HEAD, TAIL, framed, unframed
-from labelsieve.llm.word_tokens import WordTokens
-from labelsieve.llm.words import pieces, split_words
+from labelsieve.llm.word_tokens import WordTokens, separate_words
+from labelsieve.llm.words import pieces
 
 # Words given to the tokenizer as one text; more cost it more than their share.
 WORDS_AT_ONCE = 200
@@ -35,8 +35,9 @@ _encoders: dict[str, WordTokens] = {}
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Writes every text's ids, then ``end_id``, in ascending order of the id
-    column, four bytes each, and returns the index: id, file, part (files in order), offset,
-    n_tokens, before (ids in the same file that come first).
+    column, and returns the index: id, file, part (files in order), offset,
+    n_tokens, before (ids in the same file that come first), width (bytes an id:
+    two if the vocabulary allows it, or four).
 
     ``tokenizer_json`` is the content of a tokenizer file; the tokenizer must drop white space. A null text has no ids but the end.
     Null ids come first; rows that share an id follow each other.
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     kind = dict(rows.dtypes)["id"]
     return rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(
         lambda batches: _written(batches, tokenizer_json, folder, end_id),
-        f"id {kind}, file string, part int, offset long, n_tokens long, before long")
+        f"id {kind}, file string, part int, offset long, n_tokens long, before long, width int")
 
 
 def read_token_files(index: DataFrame) -> DataFrame:
@@ -81,13 +82,14 @@ def _library_encoder(tokenizer_json: str) -> WordTokens:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _encoders[tokenizer_json] = WordTokens(encode)
+        _encoders[tokenizer_json] = WordTokens(encode, tokenizer.get_vocab_size() - 1)
     return _encoders[tokenizer_json]
 
 
 def _written(batches: Iterator[pa.RecordBatch], tokenizer_json: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
     encoder = _library_encoder(tokenizer_json)
+    width = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
     file = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.records"
     out, offset, before = None, 0, 0
     for piece in pieces(batches):
@@ -95,16 +97,16 @@ def _written(batches: Iterator[pa.RecordBatch], tokenizer_json: str, folder: str
             system, path = fs.FileSystem.from_uri(file)
             system.create_dir(path.rpartition("/")[0], recursive=True)
             out = system.open_output_stream(path)
-        ids, bounds = encoder.of_texts(split_words(piece["text"]))
-        ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+        ids, bounds = encoder.of_texts(separate_words(piece["text"]))
+        ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{width}")
         bounds = bounds + np.arange(len(bounds))
-        data, starts = framed(ids.view(np.uint8), bounds * 4)
+        data, starts = framed(ids.view(np.uint8), bounds * width)
         out.write(data)
         n = len(starts)
         yield pa.RecordBatch.from_arrays(
             [piece["id"], pa.array([file] * n), pa.array([part] * n, pa.int32()), pa.array(starts + offset),
-             pa.array(np.diff(bounds)), pa.array(bounds[:-1] + before)],
-            names=["id", "file", "part", "offset", "n_tokens", "before"])
+             pa.array(np.diff(bounds)), pa.array(bounds[:-1] + before), pa.array([width] * n, pa.int32())],
+            names=["id", "file", "part", "offset", "n_tokens", "before", "width"])
         offset, before = offset + len(data), before + len(ids)
     if out is not None:
         out.close()
@@ -115,7 +117,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch["file"].to_pylist()
         offsets, tokens = batch["offset"].to_numpy(), batch["n_tokens"].to_numpy()
-        ends = offsets + HEAD + TAIL + 4 * tokens
+        ends = offsets + HEAD + TAIL + tokens * batch["width"].to_numpy()
         at = 0
         while at < len(files):
             upto = at + 1
@@ -126,7 +128,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = np.frombuffer(source.read_at(int(ends[upto - 1] - offsets[at]), int(offsets[at])), np.uint8)
             records, bounds = unframed(data, offsets[at:upto] - offsets[at])
             rows = batch.slice(at, upto - at)
-            ids = pa.Array.from_buffers(pa.large_binary(), upto - at, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(records)])
+            width = rows["width"][0].as_py()  # the same for a whole file
+            wide = records.view(f"<u{width}").astype("<u4")
+            ends_of = pa.py_buffer((bounds * 4 // width).astype(np.int64))
+            ids = pa.Array.from_buffers(pa.large_binary(), upto - at, [None, ends_of, pa.py_buffer(wide)])
             yield pa.RecordBatch.from_arrays([rows["id"], rows["file"], rows["before"], rows["n_tokens"], ids.cast(pa.binary())],
                                              names=["id", "file", "before", "n_tokens", "ids"])
             at = upto

@@ -10,11 +10,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from labelsieve.llm.words import Words
+from labelsieve.llm.words import Words, split_words
 
 # Different words held by a process before it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
+
+
+def separate_words(texts: pa.Array) -> Words:
+    """The words of each text for a tokenizer that lowers case and parts letters
+    from marks: "The end." gives "the", "end" and ".", so that fewer words differ.
+
+    Case stays in batches with "<|", since special tokens are found before it is
+    lowered, or with combining marks, which are joined to their letters before.
+    """
+    # Not after other capitals, of which one becomes a letter and a mark.
+    parted = pc.replace_substring_regex(texts, r"([\p{Ll}A-Z])([.,;:!?])", r"\1 \2")
+    cased = pc.any(pc.match_substring_regex(parted, r"<\||\p{M}")).as_py()
+    return split_words(parted, lower=not cased)
 
 
 def joined_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, picked: np.ndarray) -> np.ndarray:
@@ -28,8 +43,9 @@ class WordTokens:
     """Encodes words with ``encode``, which takes a list of words and returns
     their ids in one array and the number of ids of each word."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 largest_id: int = 2**32 - 1):
+        self._encode, self.largest_id = encode, largest_id
         self._forget()
 
     def _forget(self) -> None:
