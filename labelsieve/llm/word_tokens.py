@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from labelsieve.llm.words import Words, split_words
 
 # Different words held by a process before it starts afresh.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 700_000
 
 
 def separate_words(texts: pa.Array) -> Words:
