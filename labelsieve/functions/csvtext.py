@@ -29,8 +29,9 @@ CSV_READ_OPTIONS = {
 
 # One field, preceded by its separator: a quoted field (with doubled quotes and
 # any text after the closing quote) or an unquoted run without commas.
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+# Possessive, so that a long quoted field is not matched by recursion.
+_FIELD = r',("(?:[^"]|"")*+"[^,]*|[^,]*)'
+_QUOTED = r'(?s)^"((?:[^"]|"")*+)"(.*)$'
 
 
 def _col(c: Column | str) -> Column:
@@ -57,7 +58,7 @@ def split_record(c: Column | str) -> Column:
 
 def field_count(c: Column | str) -> Column:
     """Number of fields in a CSV record; quoted commas do not separate."""
-    stripped = F.regexp_replace(_col(c), r'(^|,)"(?:[^"]|"")*"', "$1")
+    stripped = F.regexp_replace(_col(c), r'(^|,)"(?:[^"]|"")*+"', "$1")
     return F.size(F.split(stripped, ",", -1))
 
 

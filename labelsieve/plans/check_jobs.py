@@ -61,7 +61,9 @@ FROM label_files WHERE format = 'csv'"""
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:
-    return tables.label_rows(spark, root).select(*LABEL_COLUMNS)
+    """The label columns that the table has; checks on an absent one fail."""
+    rows = tables.label_rows(spark, root)
+    return rows.select(*[c for c in LABEL_COLUMNS if c in rows.columns])
 
 
 def expect_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +134,8 @@ VALIDATE_SUITE_SQL = _STRICT_ROWS_SQL.format(from_="FROM label_rows", where="tru
 def validate_suite_per_file(spark: SparkSession, root: str, suite_name: str = STRICT_SUITE) -> DataFrame:
     """The strict suite on each delivered Parquet file's label rows separately."""
     suite = checks.load_suite(tables.expectation_suites(spark, root), suite_name)
-    df = tables.label_rows(spark, root).select("file_id", *LABEL_COLUMNS)
+    rows = tables.label_rows(spark, root)
+    df = rows.select("file_id", *[c for c in LABEL_COLUMNS if c in rows.columns])
     return checks.validate_suite_by(df, "file_id", suite)
 
 

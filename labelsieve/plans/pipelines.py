@@ -319,7 +319,7 @@ def run_typed_etl(
     layouts = (
         infer_column_types(files, lines)
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("layout"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type", "stored_type"))).alias("layout"))
     )
     key_at = F.array_position(F.transform("layout", lambda c: c["column_name"]), F.lit(key))
     layouts = layouts.withColumns(
@@ -347,16 +347,19 @@ def run_typed_etl(
         .write.partitionBy("layout_idx")
         .parquet(stage_path)
     )
-    staged = spark.read.parquet(stage_path)
+    # With a schema, since a run without any record leaves an empty folder.
+    staged = spark.read.schema(
+        "file_id bigint, line_no bigint, key_pos int, vals array<string>, layout_idx int"
+    ).parquet(stage_path)
     key_value = na_to_null(value_at(F.col("vals"), F.col("key_pos")))
     counts = staged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("initial_count"), F.count_if(key_value.isNotNull()).alias("transformed_count")
     )
 
-    def typed_columns(i: int) -> list[F.Column]:
+    def typed_columns(i: int, names: list[str]) -> list[F.Column]:
         return [
-            typed_value(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["inferred_type"]).alias(c["column_name"])
-            for c in distinct_layouts[i]["layout"]
+            typed_value(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["stored_type"]).alias(name)
+            for c, name in zip(distinct_layouts[i]["layout"], names)
         ]
 
     def run_layout(i: int) -> None:
@@ -364,16 +367,16 @@ def run_typed_etl(
         # keep each run's first five written rows in line order (as JSON text,
         # so that files of different layouts share one report column). The
         # counts and previews go to small tables of the work folder.
-        names = [c["column_name"] for c in distinct_layouts[i]["layout"]]
+        names = stored_names([c["column_name"] for c in distinct_layouts[i]["layout"]], key)
         kept_rows = (
             staged.where(F.col("layout_idx") == i)
-            .select("file_id", "line_no", _per_file_run_ids(prefix).alias("run_id"), *typed_columns(i))
+            .select("file_id", "line_no", _per_file_run_ids(prefix).alias("run_id"), *typed_columns(i, names))
             .where(F.col(key).isNotNull())
         )
         dest = f"{output_root}/layout_{_layout_digest(distinct_layouts[i]['layout_key'])}"
         sinks.versioned_sink_many(kept_rows.drop("file_id", "line_no"), dest)
         (
-            sinks.read_history(spark, dest)
+            spark.read.schema("run_id string").parquet(dest)
             .where(F.col("run_id").startswith(prefix + "_"))
             .groupBy("run_id")
             .agg(F.count(F.lit(1)).alias("validated_count"))
@@ -433,6 +436,20 @@ def run_typed_etl(
     return report
 
 
+def stored_names(names: list[str], key: str = KEY) -> list[str]:
+    """Column names a table can hold: names equal up to case, or equal to a
+    column the run adds, get ``.1``, ``.2``... appended. The key keeps its name."""
+    taken, out = {"file_id", "line_no", "run_id", key.lower()}, []
+    for name in names:
+        stored, n = name, 0
+        while stored != key and stored.lower() in taken:
+            n += 1
+            stored = f"{name}.{n}"
+        taken.add(stored.lower())
+        out.append(stored)
+    return out
+
+
 def _layout_digest(layout_key: str) -> str:
     return hashlib.sha1(layout_key.encode("utf-8")).hexdigest()[:16]
 

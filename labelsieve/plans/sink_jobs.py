@@ -137,7 +137,8 @@ def validation_log(spark: SparkSession, root: str, suite_name: str = "labels_str
     results to one log; the log read back, one row per run and check."""
     path = work_dir(spark, "validation_log")
     suite = checks.load_suite(tables.expectation_suites(spark, root), suite_name)
-    labels = tables.label_rows(spark, root).select(*LABEL_COLUMNS)
+    rows = tables.label_rows(spark, root)
+    labels = rows.select(*[c for c in LABEL_COLUMNS if c in rows.columns])
     run_ids = []
     for _ in range(2):
         run_id = new_run_id("validate")

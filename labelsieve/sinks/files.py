@@ -81,33 +81,28 @@ def write_header_only_runs(runs: DataFrame, root: str, columns: list[str], run_c
 
 
 def split_sink(df: DataFrame, path: str, status: Column, clean: str = "clean") -> tuple[int, int]:
-    """Write clean and set-aside rows in one pass, as ``status=<value>`` folders
-    of one Parquet dataset at ``path`` (replacing it): the clean table is
-    ``<path>/status=<clean>``, every other status folder is the quarantine.
-    Returns (clean rows, set-aside rows), observed on the write itself.
+    """Write clean rows to ``<path>/clean`` and the others, with their status as
+    ``reason``, to ``<path>/quarantine``: two Parquet tables, each replaced.
+    Returns (clean rows, set-aside rows), observed on the writes themselves.
     """
-    obs = Observation("split")
-    observed = df.withColumn("status", status).observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == clean).alias("clean")
-    )
-    observed.write.mode("overwrite").partitionBy("status").parquet(path)
-    m = obs.get
-    return m["clean"], m["rows"] - m["clean"]
+    rows = df.withColumn("reason", status)
+    tables = {"clean": rows.where(F.col("reason") == clean).drop("reason"), "quarantine": rows.where(F.col("reason") != clean)}
+    counts = []
+    for name, table in tables.items():
+        obs = Observation(name)
+        table.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+        counts.append(obs.get["rows"])
+    return counts[0], counts[1]
 
 
-def read_clean(spark: SparkSession, path: str, clean: str = "clean") -> DataFrame:
-    """The clean table of a dataset written by ``split_sink``."""
-    return spark.read.parquet(f"{path.rstrip('/')}/status={clean}")
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table written by ``split_sink``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/clean")
 
 
-def read_quarantine(spark: SparkSession, path: str, clean: str = "clean") -> DataFrame:
-    """The set-aside rows of a dataset written by ``split_sink``, with their
-    status as ``reason``; partition pruning skips the clean folder."""
-    return (
-        spark.read.parquet(path)
-        .where(F.col("status") != clean)
-        .withColumnRenamed("status", "reason")
-    )
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The set-aside rows written by ``split_sink``, with their ``reason``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/quarantine")
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labelsieve.functions.csvtext import CSV_READ_OPTIONS, first_position, header_names
+from labelsieve.functions.csvtext import CSV_READ_OPTIONS, first_position, header_names, value_at
 from labelsieve.functions.text import kept_by_blank, kept_by_null
 from labelsieve.operators import stats
 from labelsieve.sources.tables import LABEL_COLUMNS
-from labelsieve.workspace import broadcast_if_small, path_exists
+from labelsieve.workspace import path_exists
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -132,42 +132,57 @@ def start_csv_file_ingest(
     key: str = "ImageID",
     available_now: bool = True,
     interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Ingest CSV files as they arrive in ``landing``: columns taken by header
     name, rows with a NULL key dropped, the rest appended to Parquet with their
     file id. Each file is processed exactly once across restarts.
 
-    ``manifest`` maps each delivered file's name to its file id and header
-    line (file_name, file_id, header). The record schema is fixed up front,
-    wide enough for the widest header in the manifest.
+    ``manifest`` is a stream too, of one row per delivered file (file_name,
+    file_id, header). File and manifest row may come in either order: the one
+    that comes first waits in the query's state, which holds names and headers,
+    never records. Each micro-batch writes its own ``batch_id=<n>`` folder, so
+    a batch that runs again replaces only itself.
     """
-    names = manifest.select("file_name", "file_id", header_names("header").alias("names"))
-    picked = names.select(
-        "file_name",
-        "file_id",
-        *[first_position(F.col("names"), c).alias(f"_pos{i}") for i, c in enumerate(LABEL_COLUMNS)],
-    )
-    width = picked.agg(F.max(F.greatest(F.lit(1), *[F.col(f"_pos{i}") for i in range(len(LABEL_COLUMNS))]))).first()[0] or 1
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    reader = (
-        spark.readStream.schema(schema)
-        .options(**CSV_READ_OPTIONS)
-        .option("header", "true")
-        .option("multiLine", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(landing).withColumn("file_name", F.col("_metadata.file_name"))
-    values = F.array(*[F.col(f"c{i}") for i in range(width)])
-    rows = raw.join(broadcast_if_small(picked), "file_name").select(
-        "file_id",
-        *[F.when(F.col(f"_pos{i}") > 0, F.try_element_at(values, F.col(f"_pos{i}"))).alias(c) for i, c in enumerate(LABEL_COLUMNS)],
-    )
-    writer = (
-        rows.where(kept_by_null(key))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
+    arrived = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing)
+        .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
     )
-    return _trigger(writer, available_now, interval).start(sink)
+    ready = arrived.join(manifest.select("file_name", "file_id", "header"), "file_name")
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        positions = [first_position(header_names("header"), c).alias(f"_pos{i}") for i, c in enumerate(LABEL_COLUMNS)]
+        # At most max_files_per_trigger files, unless many waited for their manifest rows.
+        ready_files = batch.select("path", "file_name", "file_id", *positions)
+        files = ready_files.collect()
+        if not files:
+            return
+        width = max(1, *(f[f"_pos{i}"] for f in files for i in range(len(LABEL_COLUMNS))))
+        raw = (
+            spark.read.schema(", ".join(f"c{i} STRING" for i in range(width)))
+            .options(**CSV_READ_OPTIONS)
+            .option("header", "true")
+            .option("multiLine", "true")
+            .csv([f["path"] for f in files])
+            .withColumn("file_name", F.col("_metadata.file_name"))
+        )
+        picked = spark.createDataFrame(files, ready_files.schema).drop("path")
+        values = F.array(*[F.col(f"c{i}") for i in range(width)])
+        rows = raw.join(F.broadcast(picked), "file_name").select(
+            "file_id",
+            *[value_at(values, F.col(f"_pos{i}")).alias(c) for i, c in enumerate(LABEL_COLUMNS)],
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        (
+            rows.where(kept_by_null(key))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(sink)
+        )
+
+    writer = ready.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(ingest)
+    return _trigger(writer, available_now, interval).start()

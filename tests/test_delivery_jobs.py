@@ -70,8 +70,8 @@ def test_csv_scan_matches_python_csv_reader(spark, scale):
     assert sorted(got, key=_text_key) == sorted(want, key=_text_key)
 
 
-INT = re.compile(r"^[ \t]*[+-]?[0-9]+[ \t]*$")
-DEC = re.compile(r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$")
+INT = re.compile(r"^[ \t]*[+-]?[0-9]+[ \t]*\Z")
+DEC = re.compile(r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\Z")
 NA = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
       "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
 
@@ -124,3 +124,45 @@ def test_type_drift_matches_brute_force(spark, scale):
     want = Counter((name, t) for _, name, t, _ in _python_types(root))
     _, got = rows_of(d.type_drift_across_files(spark, root))
     assert sorted(got) == sorted((name, t, n) for (name, t), n in want.items())
+
+
+def _delivery(spark, headers, records):
+    """Made-up CSV deliveries: one file per header, with its records."""
+    files = [(i, f"{i}.csv", "csv", "human", h, "\n") for i, h in enumerate(headers)]
+    lines = [(i, n + 1, text) for i, own in enumerate(records) for n, text in enumerate(own)]
+    return (
+        spark.createDataFrame(files, "file_id bigint, file_name string, format string, source string, header string, line_sep string"),
+        spark.createDataFrame(lines, "file_id bigint, line_no bigint, text string"),
+    )
+
+
+def test_a_value_ending_in_a_line_break_is_text(spark):
+    from labelsieve.operators.deliveries import infer_column_types
+
+    files, lines = _delivery(spark, ["a,b"], [['"12\n",7', '"1.5\n",99999999999999999999']])
+    got = {r.column_name: (r.inferred_type, r.stored_type) for r in infer_column_types(files, lines).collect()}
+    assert got == {"a": ("string", "string"), "b": ("bigint", "string")}
+
+
+def test_long_quoted_fields_are_counted(spark):
+    from labelsieve.functions.csvtext import field_count, split_record
+
+    long_field = 'x""' * 50_000
+    row = spark.createDataFrame([(f'a,"{long_field}",b',)], "text string").select(
+        field_count("text").alias("n"), split_record("text").alias("fields")).first()
+    assert row.n == 3 and row.fields == ["a", long_field.replace('""', '"'), "b"]
+
+
+def test_typed_run_keeps_large_keys_and_survives_any_header(spark, tmp_path):
+    from labelsieve.plans.pipelines import run_typed_etl
+
+    headers = ["ImageID,imageid", "file_id,ImageID,line_no,run_id", "ImageID,LabelName,Confidence", "LabelName"]
+    key = "12345678901234567890"
+    records = [[f"{key},1", "2,3"], ["1,a,2,3"], [f"{key},/m/a,1", "NA,/m/b,0"], ["x"]]
+    files, lines = _delivery(spark, headers, records)
+    got = {r.file_id: r for r in run_typed_etl(spark, files, lines, f"{tmp_path}/out").collect()}
+    assert [(got[i].success, got[i].initial_count, got[i].transformed_count, got[i].validated_count) for i in range(4)] == [
+        (True, 2, 2, 2), (True, 1, 1, 1), (True, 2, 1, 1), (False, None, None, None)]
+    assert key in got[2].sample_rows[0]
+    empty = run_typed_etl(spark, files, lines.limit(0), f"{tmp_path}/none").collect()
+    assert [r.validated_count for r in sorted(empty, key=lambda r: r.file_id)] == [0, 0, 0, None]
