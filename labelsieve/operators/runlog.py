@@ -109,6 +109,27 @@ def output_path_collisions(runs: DataFrame) -> DataFrame:
     return shared.join(ids, "output_path")
 
 
+def superseded_outputs(runs: DataFrame) -> DataFrame:
+    """Output locations that later successful runs have replaced, with their
+    number of runs and the latest start.
+
+    A run is superseded by a successful one of the same input and variant that
+    started later (or, at the same time, has a greater run id). A location counts
+    only if all runs that wrote to it are superseded and the latest snapshot does
+    not hold it.
+    """
+    u = unique_runs(runs).withColumn("at", F.struct("started_at", "run_id"))
+    newest = u.where("success").groupBy("input_path", "variant").agg(F.max("at").alias("newest")).alias("n")
+    same = F.col("u.input_path").eqNullSafe(F.col("n.input_path")) & F.col("u.variant").eqNullSafe(F.col("n.variant"))
+    replaced = F.coalesce(F.col("at") < F.col("newest"), F.lit(False))
+    outputs = (
+        u.alias("u").join(newest, same, "left").where("output_path is not null").groupBy("output_path")
+        .agg(F.count(_one()).alias("runs"), F.max("started_at").alias("last_started_at"), F.bool_and(replaced).alias("replaced"))
+    )
+    return outputs.where("replaced").drop("replaced").join(
+        current_latest_snapshot(runs).select("output_path"), "output_path", "left_anti")
+
+
 def validation_failures_by_check(results: DataFrame) -> DataFrame:
     """Per suite, check and column: evaluations, failures, failure rate and the
     first and last failure times."""

@@ -80,6 +80,25 @@ def _counted_write(df: DataFrame, keep, write) -> tuple[int, int]:
     return m["read"], m["kept"]
 
 
+def read_input(spark: SparkSession, path: str, key: str, multiline: bool = True) -> DataFrame:
+    """The CSV input of a run, with ``key`` among its columns.
+
+    Files of a folder must share one header; others are refused, since columns are
+    matched by position. Where the header repeats the key, its first column counts.
+    """
+    df = scan_csv(spark, path, multiline)
+    if len(df.inputFiles()) > 1:
+        df = scan_csv(spark, path, multiline, strict_headers=True)
+    if key in df.columns:
+        return df
+    # Spark appends its place to every name that occurs more than once.
+    repeated = [i for i, name in enumerate(df.columns) if name.lower() == f"{key}{i}".lower()]
+    first = [i for i in repeated if df.columns[i] == f"{key}{i}"][:1]
+    if len(repeated) < 2 or not first:
+        raise KeyError(f"key column {key!r} not found in header {df.columns}")
+    return df.withColumnRenamed(df.columns[first[0]], key)
+
+
 def _sample(df: DataFrame, n: int = 5, blank_as_empty: bool = False) -> list[dict]:
     rows = [r.asDict() for r in df.limit(n).collect()]
     if blank_as_empty:
@@ -96,9 +115,7 @@ def csv_file_etl(
     written, and an output overlapping the input is refused."""
     try:
         refuse_overlap([input_path], output_root)
-        df = scan_csv(spark, input_path, multiline=multiline)
-        if key not in df.columns:
-            raise KeyError(f"key column {key!r} not found in header {df.columns}")
+        df = read_input(spark, input_path, key, multiline)
         columns = df.columns
         run_id = new_run_id("csv")
         holder = {}
@@ -121,9 +138,7 @@ def ingest_csv_file(spark: SparkSession, input_path: str, output_path: str, key:
     """Read CSV, drop rows whose key is NULL and overwrite a Parquet dataset."""
     try:
         refuse_overlap([input_path], output_path)
-        df = scan_csv(spark, input_path)
-        if key not in df.columns:
-            raise KeyError(f"key column {key!r} not found in header {df.columns}")
+        df = read_input(spark, input_path, key)
         read, kept = _counted_write(df, kept_by_null(key), lambda d: d.write.mode("overwrite").parquet(output_path))
         stats = {"initial_count": read, "transformed_count": kept, "filtered_count": read - kept}
         return RunReport(True, _now(), stats, output_path=output_path)
@@ -146,9 +161,7 @@ def typed_csv_file_etl(
     written rows."""
     try:
         refuse_overlap([input_path], output_root)
-        raw = scan_csv(spark, input_path)
-        if key not in raw.columns:
-            raise KeyError(f"key column {key!r} not found in header {raw.columns}")
+        raw = read_input(spark, input_path, key)
         types = infer_frame_types(raw, string_columns)
         typed = cast_to_types(raw, types)
         run_id = new_run_id("parquet")
@@ -164,13 +177,14 @@ def typed_csv_file_etl(
         validated, reconcile = measured["n"], measured["r"]
         if not reconcile["success"]:
             log.warning("run %s: %d rows read back, %d kept", run_id, validated, kept)
+        ordered = with_line_order(typed).where(F.col(key).isNotNull()).orderBy(*LINE_ORDER).select(typed.columns)
         stats = {
             "initial_count": read,
             "transformed_count": kept,
             "filtered_count": read - kept,
             "validated_count": validated,
         }
-        return RunReport(True, _now(), stats, _sample(back), path, checks=[reconcile.asDict()])
+        return RunReport(True, _now(), stats, _sample(ordered), path, checks=[reconcile.asDict()])
     except Exception as e:
         log.error("typed run failed: %s", e)
         return RunReport(False, _now(), error=str(e))
@@ -178,9 +192,7 @@ def typed_csv_file_etl(
 
 def _versioned_ingest(spark: SparkSession, input_path: str, output_root: str, key: str) -> tuple[str, str, int, int]:
     refuse_overlap([input_path], output_root)
-    df = scan_csv(spark, input_path)
-    if key not in df.columns:
-        raise KeyError(f"key column {key!r} not found in header {df.columns}")
+    df = read_input(spark, input_path, key)
     run_id = new_run_id("parquet")
     read, kept = _counted_write(
         df, kept_by_null(key), lambda d: sinks.versioned_sink(spark, d, f"{output_root}/runs", run_id)

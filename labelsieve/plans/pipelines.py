@@ -46,7 +46,6 @@ from labelsieve.workspace import (
     broadcast_if_small,
     new_run_id,
     refuse_overlap,
-    restrict_to_keys,
     work_dir,
 )
 
@@ -54,10 +53,6 @@ log = logging.getLogger(__name__)
 
 KEY = "ImageID"
 
-# Lines from the start of each file searched for the run report's preview in
-# the counting pass of the per-file CSV run.
-PREVIEW_WINDOW = 32
-
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -81,7 +76,6 @@ def run_csv_label_etl(
     output_root: str,
     input_paths: list[str],
     key: str = KEY,
-    preview_window: int = PREVIEW_WINDOW,
 ) -> DataFrame:
     """One cleaning run per delivered CSV file; returns the run reports.
 
@@ -92,12 +86,8 @@ def run_csv_label_etl(
     successful run (by delivery time) then replaces the snapshot at
     ``<output_root>/latest``. An output root overlapping an input is refused.
 
-    The records are read twice: once for the write, and once for one grouped
-    aggregate that counts rows read and kept per file and also gathers the
-    kept rows among each file's first ``preview_window`` lines (a bounded
-    list). Those give the five-row preview exactly when they hold five kept
-    rows or all of the file's kept rows; the few files meeting neither get
-    their preview from a per-file row-number limit over their records alone.
+    Counts are partial aggregates, and the preview's row-number limit cuts each
+    file to five rows inside every task.
     """
     refuse_overlap(input_paths, output_root)
     runs_root, latest = f"{output_root}/runs", f"{output_root}/latest"
@@ -113,36 +103,13 @@ def run_csv_label_etl(
     kept = rows.where(kept_by_blank(key))
     sinks.versioned_sink_many(kept.select("run_id", *LABEL_COLUMNS), runs_root, fmt="csv")
 
-    keep = kept_by_blank(key)
-    shown = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABEL_COLUMNS])
-    early = keep & (F.col("line_no") <= preview_window)
-    counted = rows.groupBy("file_id").agg(
-        *stats.filter_stats_columns(keep),
-        F.count_if(early).alias("early_kept"),
-        F.sort_array(F.collect_list(F.when(early, F.struct("line_no", shown.alias("row"))))).alias("early_rows"),
-    )
-    counts_path = f"{output_root}/work/{prefix}/counts"
-    counted.write.parquet(counts_path)
-    counted = spark.read.parquet(counts_path)
-    exact = (F.col("early_kept") >= 5) | (F.col("early_kept") == F.col("transformed_count"))
-    counts = counted.select(
-        "file_id",
-        "initial_count",
-        "transformed_count",
-        "filtered_count",
-        F.when(exact, F.slice(F.transform("early_rows", lambda r: r["row"]), 1, 5)).alias("early_sample"),
-    )
-    # Files whose first lines hold too few kept rows: preview from their own records.
-    later = restrict_to_keys(kept, counted.where(~exact), "file_id")
-    shown_rows = later.select("file_id", "line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABEL_COLUMNS])
-    samples = stats.first_rows_per_group(shown_rows, "file_id", ["line_no"], LABEL_COLUMNS, 5).withColumnRenamed(
-        "rows", "later_sample"
-    )
+    counts = stats.filter_stats_by(rows, ["file_id"], kept_by_blank(key))
+    shown = kept.select("file_id", "line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABEL_COLUMNS])
+    samples = stats.first_rows_per_group(shown, "file_id", ["line_no"], LABEL_COLUMNS, 5).withColumnRenamed("rows", "sample_rows")
     ok = F.col("has_key")
     report = (
         manifest.join(counts, "file_id", "left")
         .join(samples, "file_id", "left")
-        .withColumn("sample_rows", F.coalesce("early_sample", "later_sample"))
         .select(
             "file_id",
             ok.alias("success"),
@@ -407,7 +374,7 @@ def run_typed_etl(
     type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
     ok = F.col("has_key")
     report = (
-        every_file.join(layouts.select("file_id", "layout"), "file_id", "left")
+        every_file.join(layouts.select("file_id", "layout", "layout_key"), "file_id", "left")
         .withColumn("run_id", _per_file_run_ids(prefix))
         .join(counts, "file_id", "left")
         .join(back, "run_id", "left")
@@ -423,7 +390,9 @@ def run_typed_etl(
             F.when(ok, F.coalesce("validated_count", F.lit(0))).cast("bigint").alias("validated_count"),
             F.when(ok, type_of["ImageID"]).alias("image_id_type"),
             F.when(ok, type_of["Confidence"]).alias("confidence_type"),
-            F.when(ok, F.concat(F.lit("run_id="), F.col("run_id"))).alias("run_location"),
+            F.when(ok, F.concat(
+                F.lit(f"{output_root}/layout_"), F.substring(F.sha1("layout_key"), 1, 16), F.lit("/run_id="), F.col("run_id")
+            )).alias("run_location"),
             F.when(ok, F.coalesce("sample_rows", F.array().cast("array<string>"))).alias("sample_rows"),
         )
     )

@@ -83,6 +83,24 @@ SELECT output_path, count(*) AS runs, list_sort(list(run_id)) AS run_ids
 FROM {_RUNS} GROUP BY output_path HAVING count(*) >= 2"""
 
 
+def superseded_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned outputs that can be deleted, since later runs have replaced them."""
+    return runlog.superseded_outputs(tables.etl_runs(spark, root))
+
+
+SUPERSEDED_OUTPUTS_SQL = f"""
+WITH r AS {_RUNS},
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM r o WHERE o.success AND o.input_path IS NOT DISTINCT FROM r.input_path
+    AND o.variant IS NOT DISTINCT FROM r.variant
+    AND (o.started_at > r.started_at OR (o.started_at = r.started_at AND o.run_id > r.run_id))) AS replaced
+  FROM r)
+SELECT output_path, count(*) AS runs, max(started_at) AS last_started_at FROM marked
+WHERE output_path IS NOT NULL
+  AND output_path NOT IN (SELECT output_path FROM ({CURRENT_LATEST_SNAPSHOT_SQL}) WHERE output_path IS NOT NULL)
+GROUP BY output_path HAVING bool_and(replaced)"""
+
+
 def validation_failures_by_check(spark: SparkSession, root: str) -> DataFrame:
     """Logged checks ranked by how often they failed."""
     return runlog.validation_failures_by_check(tables.check_results(spark, root))

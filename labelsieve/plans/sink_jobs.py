@@ -126,7 +126,7 @@ def publish_latest(spark: SparkSession, root: str) -> DataFrame:
         raise RunStopped(f"run {run_id} stopped before publishing")
     except RunStopped as stop:
         log.warning("%s; the latest snapshot is left as it was", stop)
-    return spark.read.parquet(latest)
+    return sinks.read_latest(spark, latest)
 
 
 PUBLISH_LATEST_SQL = f"SELECT file_id, line_no, ImageID, LabelName, Confidence FROM label_rows WHERE {KEPT_SQL}"

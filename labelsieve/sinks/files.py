@@ -8,13 +8,13 @@ partitioned table and a run can be picked by partition pruning.
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labelsieve.functions.csvtext import CSV_READ_OPTIONS
-from labelsieve.workspace import new_run_id, path_exists, rename_path
+from labelsieve.workspace import new_run_id, path_exists
 
 # Options for Spark's CSV writer: header line, minimal quoting with doubled
 # quotes, and values written exactly as they are (no trimming).
@@ -138,9 +138,10 @@ def versioned_sink_many(df: DataFrame, root: str, run_col: str = "run_id", fmt:
     """Write many runs in one distributed job, each to ``root/run_id=<id>``.
 
     Run ids must be new; appending under fresh run ids never touches earlier
-    runs' folders.
+    runs' folders. Rows are gathered by run first, which keeps the files of a run
+    few; Spark splits the partitions of large runs and merges those of small ones.
     """
-    writer = df.write.mode("append").partitionBy(run_col)
+    writer = df.hint("rebalance", F.col(run_col)).write.mode("append").partitionBy(run_col)
     if fmt == "csv":
         writer.options(**csv_write_options(len(df.columns) - 1)).csv(root)
     else:
@@ -160,40 +161,37 @@ def read_history(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return spark.read.option("basePath", root).parquet(root)
 
 
+_PUBLICATION = "published_ns bigint, run_path string, fmt string"
+
+
 def publish_latest(spark: SparkSession, run_path: str, latest_path: str, fmt: str = "parquet") -> None:
-    """Replace the snapshot at ``latest_path`` with the rows of one run.
-
-    The rows are written to a staging sibling first and then renamed into
-    place, so readers never see a partial snapshot at the fixed path. The
-    snapshot it replaces is moved aside to ``<latest>.retired-<id>`` and kept,
-    for the operator to prune. On HDFS and local disks a folder rename is
-    atomic; on object stores it is a copy, and readers should then resolve the
-    snapshot through a pointer instead.
+    """Make the output of one finished run the snapshot named by ``latest_path``.
+
+    The folder at ``latest_path`` holds one small record for each publication,
+    naming the run; no rows are copied. A record appears whole or not at all, so a
+    stop at any moment leaves the snapshot before it readable (``read_latest``).
     """
-    staging = f"{latest_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    if fmt == "csv":
-        rows = read_csv_files(spark, run_path)
-        csv_sink(rows, staging, mode="errorifexists")
-    else:
-        parquet_sink(spark.read.parquet(run_path), staging, mode="errorifexists")
-    retired = None
-    if path_exists(spark, latest_path):
-        retired = f"{latest_path.rstrip('/')}.retired-{uuid.uuid4().hex}"
-        if not rename_path(spark, latest_path, retired):
-            raise OSError(f"could not move {latest_path} aside")
-    if not rename_path(spark, staging, latest_path):
-        if retired is not None:
-            rename_path(spark, retired, latest_path)
-        raise OSError(f"could not publish {staging} to {latest_path}")
-
-
-def append_validation_log(results: DataFrame, path: str, run_id: str, suite_name: str) -> None:
+    record = spark.createDataFrame([(time.time_ns(), run_path, fmt)], _PUBLICATION)
+    record.coalesce(1).write.mode("append").parquet(latest_path)
+
+
+def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
+    """The rows of the run published last at ``latest_path``."""
+    records = spark.read.schema(_PUBLICATION).parquet(latest_path)
+    last = records.agg(F.max(F.struct("published_ns", "run_path", "fmt")).alias("last")).first()["last"]
+    if last is None:
+        raise FileNotFoundError(f"nothing has been published at {latest_path}")
+    return read_csv_files(spark, last["run_path"]) if last["fmt"] == "csv" else spark.read.parquet(last["run_path"])
+
+
+def append_validation_log(results: DataFrame, path: str, run_id: str | None, suite_name: str) -> None:
     """Append a run's check results, with its run id, suite name and time, to
-    the log table at ``path``; earlier rows are never rewritten."""
+    the log table at ``path``; earlier rows are never rewritten. Results of
+    several runs carry their own ``run_id`` column, and ``run_id`` is then None."""
     (
         results.withColumns(
             {
-                "run_id": F.lit(run_id),
+                "run_id": F.col("run_id") if run_id is None else F.lit(run_id),
                 "suite_name": F.lit(suite_name),
                 "evaluated_at": F.current_timestamp(),
             }

@@ -5,8 +5,7 @@ records, one row per record in a record table with the file id and the record's
 position. Reading a delivery means joining every record to its file's header
 names and picking columns by exact header name. The manifest has one row per
 file, so it is broadcast after its size is measured; the record table is
-scanned once and is not shuffled for parsing (a table too small to fill the
-cores is first spread over them, see ``spread_if_narrow``).
+scanned once and is not shuffled for parsing.
 """
 
 from __future__ import annotations
@@ -67,22 +66,7 @@ def plan_headers(headers: DataFrame, width_expr, max_bytes: int = DEFAULT_BROADC
 
 def non_empty_records(lines: DataFrame) -> DataFrame:
     """Records with any text; empty records are skipped and not counted."""
-    return spread_if_narrow(lines.where(F.col("text") != ""))
-
-
-def spread_if_narrow(records: DataFrame, order: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
-    """Spread records over all cores when the scan yields fewer tasks than cores.
-
-    Parsing is CPU work, and a small record table stored as one row group is
-    read by a single task. Range partitioning on (file, line) keeps each file's
-    records together in few tasks (so each run writes few files) while a large
-    file is still split. A large table already yields more scan tasks than
-    cores and is left as it is, without a shuffle.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartitionByRange(cores, *order)
+    return lines.where(F.col("text") != "")
 
 
 def read_delivered_csv(

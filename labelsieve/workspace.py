@@ -10,6 +10,7 @@ and registered as the checkpoint folder, so tests and laptops work unchanged.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -30,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
@@ -84,32 +85,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename a folder through Hadoop's file system API (atomic on HDFS and local)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    return s.getFileSystem(conf).rename(s, d)
-
-
-# Largest key set turned into an IN filter that reaches the Parquet scan.
-DEFAULT_FILTER_KEYS = 10_000
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int = DEFAULT_FILTER_KEYS) -> DataFrame:
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` value is among the ``keys`` rows.
 
-    A key set of at most ``max_keys`` distinct values (collected in one
-    bounded job) becomes an IN filter, which Parquet scans use to skip row groups, so picking a few
-    files out of a large table does not read all of it. A larger set is a
-    semi-join, broadcast when its size allows.
+    A semi-join; the smallest and largest key also bound the scan, so that row
+    groups outside that range are skipped.
     """
-    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
-    # At most max_keys + 1 values reach the driver: enough to tell the cases apart.
-    values = [r[0] for r in distinct.limit(max_keys + 1).collect()]
-    if len(values) <= max_keys:
-        return df.where(F.col(column).isin(values))
-    return df.join(broadcast_if_small(distinct), column, "left_semi")
+    distinct = keys.select(column).distinct()
+    ends = distinct.agg(F.min(column).alias("low"), F.max(column).alias("high")).first()
+    return df.where(F.col(column).between(F.lit(ends["low"]), F.lit(ends["high"]))).join(distinct, column, "left_semi")
 
 
 def estimated_bytes(df: DataFrame) -> Column:

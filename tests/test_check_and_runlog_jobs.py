@@ -22,6 +22,7 @@ CASES = [
     (r.run_history_daily, r.RUN_HISTORY_DAILY_SQL),
     (r.run_stats_consistency, r.RUN_STATS_CONSISTENCY_SQL),
     (r.current_latest_snapshot, r.CURRENT_LATEST_SNAPSHOT_SQL),
+    (r.superseded_outputs, r.SUPERSEDED_OUTPUTS_SQL),
     (r.output_path_collisions, r.OUTPUT_PATH_COLLISIONS_SQL),
     (r.validation_failures_by_check, r.VALIDATION_FAILURES_BY_CHECK_SQL),
     (r.quality_gate, r.QUALITY_GATE_SQL),

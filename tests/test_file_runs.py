@@ -54,7 +54,7 @@ def test_golden_csv_run(spark, golden):
     second = fr.csv_file_etl(spark, path, out)
     assert second.output_path != first.output_path
     assert sinks.read_csv_files(spark, first.output_path).count() == 47
-    latest = sinks.read_csv_files(spark, os.path.join(out, "latest")).collect()
+    latest = sinks.read_latest(spark, os.path.join(out, "latest")).collect()
     assert sorted(tuple(r) for r in latest) == sorted(kept)
     assert set(first.as_dict()) == {"success", "timestamp", "statistics", "sample_rows", "output_path"}
 
@@ -185,3 +185,26 @@ def test_zero_byte_file_and_missing_path_fail_without_writing(spark):
         report = fr.csv_file_etl(spark, path, out)
         assert not report.success and report.error
         assert not os.path.exists(out)
+
+
+def test_folder_with_reordered_headers_is_refused(spark):
+    base = tempfile.mkdtemp()
+    _write(os.path.join(base, "in"), "a.csv", "ImageID,LabelName\nk1,/m/a\n")
+    _write(os.path.join(base, "in"), "b.csv", "LabelName,ImageID\n/m/b,k2\n")
+    for run in (fr.csv_file_etl, fr.ingest_csv_file, fr.typed_csv_file_etl):
+        report = run(spark, os.path.join(base, "in"), os.path.join(base, "out-" + run.__name__))
+        assert not report.success and report.output_path is None
+    _write(os.path.join(base, "same"), "a.csv", "ImageID,LabelName\nk1,/m/a\n")
+    _write(os.path.join(base, "same"), "b.csv", "ImageID,LabelName\nk2,/m/b\n")
+    assert fr.csv_file_etl(spark, os.path.join(base, "same"), os.path.join(base, "out")).statistics["transformed_count"] == 2
+
+
+def test_first_of_repeated_keys_counts_and_preview_is_in_file_order(spark):
+    base = tempfile.mkdtemp()
+    text = "ImageID,LabelName,ImageID\n" + "".join(f"k{i},/m/a,\n" for i in range(9)) + ",/m/a,other\n"
+    path = _write(os.path.join(base, "in"), "x.csv", text)
+    for run in (fr.csv_file_etl, fr.typed_csv_file_etl):
+        report = run(spark, path, os.path.join(base, run.__name__))
+        assert report.success, report.error
+        assert report.statistics["transformed_count"] == 9
+        assert [r["ImageID"] for r in report.sample_rows] == [f"k{i}" for i in range(5)]

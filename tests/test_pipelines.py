@@ -59,7 +59,7 @@ def test_csv_label_etl_report_and_outputs(spark, scale):
         back = sinks.read_csv_files(spark, r["output_path"]).count()
         assert back == len(kept)
     latest = os.path.join(os.path.dirname(os.path.dirname(report[last_ok]["output_path"])), "latest")
-    assert sinks.read_csv_files(spark, latest).count() == report[last_ok]["transformed_count"]
+    assert sinks.read_latest(spark, latest).count() == report[last_ok]["transformed_count"]
 
 
 def test_csv_label_etl_refuses_overlapping_output(spark, sf001):
@@ -195,20 +195,3 @@ def test_unreadable_files_still_get_checked(spark):
     report = {r["file_id"]: r for r in ragged_record_report(files, lines).collect()}
     for fid in (9_000_000_000_001, 9_000_000_000_002):
         assert report[fid]["records"] == 0 and report[fid]["sound_records"] == 0
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_csv_run_preview_does_not_depend_on_the_search_window(spark, tmp_path, scale):
-    from labelsieve.sources import tables
-
-    root = _root(scale)
-    files, lines = tables.label_files(spark, root), tables.label_lines(spark, root)
-
-    def reports(window):
-        out = str(tmp_path / f"w{window}")
-        rep = p.run_csv_label_etl(spark, files, lines, out, [root], preview_window=window)
-        return {r["file_id"]: (r["initial_count"], r["transformed_count"], r["sample_rows"]) for r in rep.collect()}
-
-    default = reports(p.PREVIEW_WINDOW)
-    assert reports(1) == default
-    assert reports(1_000_000) == default

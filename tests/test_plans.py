@@ -68,22 +68,17 @@ def test_duplicate_report_scans_once(spark, sf0001):
     assert plan.count("Scan parquet") == 1, plan
 
 
-def test_few_keys_reach_the_scan_as_a_filter(spark, sf0001):
+def test_picked_keys_bound_the_scan(spark, sf0001):
     from labelsieve.workspace import restrict_to_keys
 
     rows = tables.label_rows(spark, sf0001)
-    keys = rows.select("file_id").distinct().limit(3)
-    plan = plan_of(restrict_to_keys(rows, keys, "file_id"))
-    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [IsNotNull(file_id), In(file_id" in plan, plan
-
-
-def test_many_keys_become_a_semi_join(spark, sf0001):
-    from labelsieve.workspace import restrict_to_keys
-
-    rows = tables.label_rows(spark, sf0001)
-    picked = restrict_to_keys(rows, rows.select("file_id"), "file_id", max_keys=1)
-    assert "LeftSemi" in plan_of(picked)
-    assert picked.count() == rows.count()
+    keys = rows.select("file_id").distinct().orderBy("file_id").limit(3)
+    picked = restrict_to_keys(rows, keys, "file_id")
+    plan = plan_of(picked)
+    assert "LeftSemi" in plan and "GreaterThanOrEqual(file_id" in plan and "LessThanOrEqual(file_id" in plan, plan
+    wanted = [r["file_id"] for r in keys.collect()]
+    assert picked.count() == rows.where(rows["file_id"].isin(wanted)).count() > 0
+    assert restrict_to_keys(rows, rows.select("file_id"), "file_id").count() == rows.count()
 
 
 def test_broadcast_only_below_the_measured_size(spark, sf0001):
@@ -101,19 +96,6 @@ def test_broadcast_only_below_the_measured_size(spark, sf0001):
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
 
 
-def test_only_narrow_record_tables_are_spread(spark):
-    from pyspark.sql import functions as F
-
-    from labelsieve.sources.records import spread_if_narrow
-
-    cores = spark.sparkContext.defaultParallelism
-    base = spark.range(1000).select((F.col("id") % 7).alias("file_id"), F.col("id").alias("line_no"))
-    narrow = plan_of(spread_if_narrow(base.coalesce(1)))
-    wide = plan_of(spread_if_narrow(base.repartition(cores * 2)))
-    assert "rangepartitioning(file_id" in narrow
-    assert "rangepartitioning" not in wide
-
-
 def test_no_keys_read_nothing(spark, sf0001):
     from labelsieve.workspace import restrict_to_keys
 

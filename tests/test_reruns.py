@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from labelsieve.operators import checks
 from labelsieve.plans import reruns
 from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
@@ -105,7 +106,7 @@ def test_reruns_each_stopped_input_with_its_variant(spark, tmp_path):
     csv_runs = [(by_path[p][3], by_path[p][0], r) for p, r in got.items()
                 if r["success"] and r["variant"] == "csv"]
     last = max(csv_runs, key=lambda t: (t[0], t[1]))[2]
-    latest = sinks.read_csv_files(spark, f"{out}/latest")
+    latest = sinks.read_latest(spark, f"{out}/latest")
     assert latest.count() == last["transformed_count"]
 
 
@@ -132,3 +133,18 @@ def test_restart_job_returns_the_candidates(spark, sf001):
     from labelsieve.plans.runlog_jobs import RESTART_STOPPED_RUNS_SQL
 
     assert_same_rows(reruns.restart_stopped_runs(spark, sf001), sf001, RESTART_STOPPED_RUNS_SQL)
+
+
+def test_validated_rerun_with_a_failing_check_fails(spark, tmp_path):
+    root = _root("odd")
+    _, csv_ok, _, parquet = _pick_files(root)
+    t0 = dt.datetime(2026, 1, 1)
+    # A log made up for the test.
+    log = [("a", "validated", "landing/" + csv_ok[0][1], t0, False), ("b", "ingest", "landing/" + csv_ok[1][1], t0, False)]
+    runs = spark.createDataFrame(log, RUN_SCHEMA)
+    impossible = [checks.Check(1, "expect_row_count_between", None, {"min_value": 10**9})]
+    args = (runs, tables.label_files(spark, root), tables.label_lines(spark, root), tables.label_rows(spark, root))
+    got = {r["variant"]: r for r in reruns.rerun_stopped_inputs(spark, *args, str(tmp_path), [root], suite=impossible).collect()}
+    assert got["validated"]["success"] is False and "check" in got["validated"]["error"]
+    assert spark.read.parquet(got["validated"]["output_path"]).count() == got["validated"]["transformed_count"] > 0
+    assert got["ingest"]["success"] is True

@@ -218,12 +218,12 @@ def test_publish_latest_replaces_whole_snapshot(spark):
     sinks.versioned_sink(spark, spark.createDataFrame([("a",), ("b",)], "ImageID string"), root, "r1")
     sinks.versioned_sink(spark, spark.createDataFrame([("c",)], "ImageID string"), root, "r2")
     sinks.publish_latest(spark, sinks.run_location(root, "r1"), latest)
-    assert sorted(r.ImageID for r in spark.read.parquet(latest).collect()) == ["a", "b"]
+    assert sorted(r.ImageID for r in sinks.read_latest(spark, latest).collect()) == ["a", "b"]
+    # A publication that stopped before it was committed leaves the snapshot as it was.
+    os.makedirs(os.path.join(latest, "_temporary", "0"))
+    assert sinks.read_latest(spark, latest).count() == 2
     sinks.publish_latest(spark, sinks.run_location(root, "r2"), latest)
-    assert [r.ImageID for r in spark.read.parquet(latest).collect()] == ["c"]
-    names = sorted(os.listdir(base))
-    assert names[:2] == ["latest", "latest.retired-" + names[1].split("-", 1)[1]] and names[2:] == ["runs"]
-    assert sorted(r.ImageID for r in spark.read.parquet(os.path.join(base, names[1])).collect()) == ["a", "b"]
+    assert [r.ImageID for r in sinks.read_latest(spark, latest).collect()] == ["c"]
 
 
 # Keys drawn from whitespace of every kind, look-alike characters, NA tokens
