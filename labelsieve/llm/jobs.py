@@ -40,8 +40,8 @@ def rule_verdicts(spark: SparkSession, tables_folder: str) -> DataFrame:
     corpus is the documents labelled good and not toxic; the raw one is all."""
     docs = _table(spark, tables_folder, "documents").select("doc_id", "text")
     trusted = _table(spark, tables_folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("trusted"))
-    # Merged at every size: labels grow with the documents, so they are no table to broadcast.
-    weights = bucket_weights(docs.join(trusted.hint("merge"), "doc_id", "left"))
+    # Labels grow with the documents, so they are no table to broadcast. Each task holds its ids only, and texts stay unsorted.
+    weights = bucket_weights(docs.join(trusted.hint("shuffle_hash"), "doc_id", "left"))
     return apply_rules(docs, weights).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
 

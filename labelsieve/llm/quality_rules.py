@@ -70,7 +70,9 @@ def bucket_weights(texts: DataFrame) -> list[float]:
     rows; a null ``trusted`` is false. Buckets without n-grams weigh 0."""
     rows = texts.select(F.coalesce(F.col("trusted").cast("int"), F.lit(0)).alias("trusted"),
                         word_hashes(F.coalesce("text", F.lit(""))).alias("words"))
-    rows = rows.select("trusted", F.explode(F.concat("words", joined_with(F.col("words"), 1))).alias("ngram")).select(
+    ngrams = rows.select("trusted", F.concat("words", joined_with(F.col("words"), 1)).alias("ngrams"))
+    # The outer form: for the inner one, Spark computes the arrays once more to filter out empty ones first.
+    rows = ngrams.select("trusted", F.explode_outer("ngrams").alias("ngram")).where("ngram is not null").select(
         "trusted", bucket(F.col("ngram")).alias("bucket"))
     counts = rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("good"))
     # At most BUCKETS rows from here on.
