@@ -76,13 +76,15 @@ def bucket_weights(texts: DataFrame) -> list[float]:
         "trusted", bucket(F.col("ngram")).alias("bucket"))
     counts = rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("good"))
     # At most BUCKETS rows from here on.
-    totals = F.broadcast(counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).withColumn("one", F.lit(1)))
-    share = F.col("raw") / F.col("all_raw")
-    ratio = F.log((F.col("good") + PRIOR_COUNT * share) / (F.col("all_good") + PRIOR_COUNT) / share)
-    known = counts.withColumn("one", F.lit(1)).join(totals, "one").select("bucket", ratio.alias("ratio"))
-    every = texts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(known, "bucket", "left")
-    ordered = F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))))
-    return every.agg(F.transform(ordered, lambda x: x.ratio)).first()[0]
+    every = texts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("bucket", "raw", "good")))
+    totals = every.agg(ordered.alias("buckets"), F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
+
+    def ratio(x: Column) -> Column:
+        share = x.raw / F.col("all_raw")
+        return F.log((x.good + PRIOR_COUNT * share) / (F.col("all_good") + PRIOR_COUNT) / share)
+
+    return totals.select(F.transform("buckets", lambda x: F.coalesce(ratio(x), F.lit(0.0)))).first()[0]
 
 
 def apply_rules(docs: DataFrame, weights: list[float], text_column: str = "text") -> DataFrame:
