@@ -1,10 +1,12 @@
 """Near-duplicate lines across documents, in DataFrame expressions.
 
-Two lines within ``MAX_EDITS`` edits share a piece: cut the shorter one into one
+A near copy differs in ``MAX_EDITS`` characters at most, or in one word of any
+length. Two lines within so many edits share a piece: cut the shorter one into one
 segment more than there can be edits, and at least one of them lies unchanged in
 the longer, near its own place. Lines are indexed by their length and segments,
 and look up the substrings that could be a segment of an equal or shorter line.
 Lines that meet are compared by a bit-parallel edit distance within a band.
+Both steps run over characters and once more over words.
 """
 
 from __future__ import annotations
@@ -17,15 +19,18 @@ from pyspark.sql import functions as F
 
 from labelsieve.llm.worktables import WorkTables
 
-MAX_EDITS = 1
+MAX_EDITS = 3
+MAX_WORD_EDITS = 1
+# In lines of fewer words, a single one can carry most of what they say.
+LEAST_WORDS = 6
 # Shorter lines are left alone: headings and short sentences repeat by nature.
 LEAST_CHARACTERS = 30
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            max_edits: int = MAX_EDITS) -> DataFrame:
-    """``docs`` without the lines of which an earlier line is a near copy, by
-    document id, then place in the text; ``removed_lines`` holds the places of
+    """``docs`` without the lines of which an earlier line is a near copy (at most
+    ``max_edits`` characters or one word differ), by document id, then place in the text; ``removed_lines`` holds the places of
     the lines taken out (from 0) and replaces a column of that name.
 
     Lines end at a line feed. A null text stays null. Null ids come first. Rows
@@ -52,40 +57,57 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))).drop("_row", "row", "_lines")
 
 
-def segment_keys(text: Column, max_edits: int) -> list[Column]:
-    """Keys under which a line is indexed, and looks for equal or shorter lines."""
+def words_of(text: Column) -> Column:
+    return F.split(F.trim(text), r"\s+")
+
+
+def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Column]:
+    """Keys under which a line is indexed, and looks for equal or shorter lines.
+    With ``words``, ``text`` is an array of words and an edit changes one of them."""
     parts = max_edits + 1
+    count, cut = (F.size, F.slice) if words else (F.length, F.substring)
 
     def keys(shorter: int) -> Iterator[Column]:
-        length = F.length(text) - shorter
+        length = count(text) - shorter
         base, longer = F.floor(length / parts).cast("int"), length % parts
         for i in range(parts):
             extra = longer - (parts - i)  # the last segments are the longer ones
             start, size = 1 + i * base + F.greatest(extra, F.lit(0)), base + (extra >= 0).cast("int")
             # Edits before a segment shift it, and those after it bound how far.
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                piece = F.substring(text, F.greatest(start + shift, F.lit(1)), size)
+                piece = cut(text, F.greatest(start + shift, F.lit(1)), size)
                 yield F.xxhash64(length, F.lit(i), piece)
 
     return [k for shorter in range(parts) for k in keys(shorter)]
 
 
+def _keys(text: Column, max_edits: int) -> Column:
+    """All keys of a line, of its characters and, if it has enough, of its words."""
+    of_words = F.transform(F.filter(F.array(words_of(text)), lambda w: F.size(w) >= LEAST_WORDS),
+                           lambda w: F.array(*segment_keys(w, MAX_WORD_EDITS, words=True)))
+    return F.concat(F.array(*segment_keys(text, max_edits)), F.flatten(of_words))
+
+
 def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFrame:
-    """The lines within ``max_edits`` of another line that first stands earlier."""
-    keyed = lines.select("line", F.explode(F.array(*segment_keys(F.col("text"), max_edits))).alias("key"))
+    """The lines that are near copies of another line that first stands earlier."""
+    # Eight bytes of the line's digest are enough to tell that different lines meet.
+    keyed = lines.select(F.xxhash64("line").alias("short"), F.explode(_keys(F.col("text"), max_edits)).alias("key"))
     of_key = Window.partitionBy("key")
-    met = keyed.withColumns({"low": F.min("line").over(of_key), "high": F.max("line").over(of_key)})
-    met = met.where("low != high").select("line").distinct()
-    texts = lines.join(met, "line").groupBy("line").agg(
+    met = keyed.withColumns({"low": F.min("short").over(of_key), "high": F.max("short").over(of_key)})
+    met = met.where("low != high").select("short").distinct()
+    texts = lines.withColumn("short", F.xxhash64("line")).join(met, "short").groupBy("line").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.min("text").alias("text"))
     texts = tables.keep(texts.withColumn("letters", letter_parity(F.col("text"))), "texts")
-    each = texts.withColumn("key", F.explode(F.array(*segment_keys(F.col("text"), max_edits))))
+    each = texts.withColumn("key", F.explode(_keys(F.col("text"), max_edits)))
     late, early = each.alias("late"), each.alias("early")
+    late_words, early_words = words_of(F.col("late.text")), words_of(F.col("early.text"))
     return late.join(
         early,
         (F.col("late.key") == F.col("early.key")) & (F.col("early.first") < F.col("late.first"))
-        & (F.bit_count(F.col("late.letters").bitwiseXOR(F.col("early.letters"))) <= 2 * max_edits)
-        & within_edits(F.col("late.text"), F.col("early.text"), max_edits),
+        & (((F.bit_count(F.col("late.letters").bitwiseXOR(F.col("early.letters"))) <= 2 * max_edits)
+            & within_edits(F.col("late.text"), F.col("early.text"), max_edits))
+           | ((F.least(F.size(late_words), F.size(early_words)) >= LEAST_WORDS)
+              & within_edits(late_words, early_words, MAX_WORD_EDITS, words=True))),
         "left_semi").select("line").distinct()
 
 
@@ -95,13 +117,15 @@ def letter_parity(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether at most ``max_edits`` insertions, deletions and substitutions lead from a to b.
+def within_edits(a: Column, b: Column, max_edits: int, words: bool = False) -> Column:
+    """Whether at most ``max_edits`` insertions, deletions and substitutions lead
+    from a to b: of characters or, with ``words``, of entries of two arrays.
 
     After each character of b, a number for every count of edits holds one bit
     for each place in a that can be reached, from ``max_edits`` places behind to
     as many ahead; all places move on at once.
     """
+    count, split = (F.size, lambda x: x) if words else (F.length, lambda x: F.split(x, ""))
     band = (1 << (2 * max_edits + 1)) - 1
     shift = lambda name, bits: F.call_function(name, bits, F.lit(1))
     either = lambda *bits: reduce(Column.bitwiseOR, bits)
@@ -120,9 +144,9 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
     start = F.array(*[F.lit(((1 << (edits + 1)) - 1) << max_edits) for edits in range(max_edits + 1)])
     places = lambda chars: F.aggregate(
-        F.transform(F.split(b, ""), lambda c, at: F.struct(c.alias("c"), at.alias("at"))), start,
+        F.transform(split(b), lambda c, at: F.struct(c.alias("c"), at.alias("at"))), start,
         lambda reached, x: step(chars, reached, x.c, x.at))
-    end = F.length(a) - F.length(b)
-    last = F.transform(F.array(F.split(a, "")), places)[0][max_edits]
+    end = count(a) - count(b)
+    last = F.transform(F.array(split(a)), places)[0][max_edits]
     bit = F.call_function("shiftright", last, F.greatest(end + max_edits, F.lit(0))).bitwiseAND(F.lit(1))
     return (F.abs(end) <= max_edits) & (bit == 1)

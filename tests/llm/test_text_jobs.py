@@ -69,6 +69,20 @@ def test_edit_test_and_segments_lose_no_pair(spark, limit):
         assert not r.near or (r.met and r.flips <= 2 * limit), r
 
 
+def near_copy(a, b):
+    words = a.split(), b.split()
+    return edits(a, b) <= 3 or min(map(len, words)) >= 6 and edits(*words) <= 1
+
+
+def test_lines_with_another_word_go(spark):
+    line = "The committee will meet again on the first Monday of {} to vote."
+    few = "Download: https://example.org/{}"
+    texts = [line.format("September"), line.format("May"), line.format("the coming year"), few.format("annual-report"), few.format("price-list")]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.removed_lines for r in line_duplicates.without_repeated_lines(df).collect()}
+    assert got == {0: [], 1: [0], 2: [], 3: [], 4: []}
+
+
 def test_later_near_copies_of_lines_go(spark):
     rng = random.Random(1)
     lines = ["".join(rng.choices("abcdefgh ", k=50)).replace("  ", "x") + "." for _ in range(12)]
@@ -79,7 +93,7 @@ def test_later_near_copies_of_lines_go(spark):
     for i, text in order:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line.strip()) < 30 or not any(edits(line, s) <= 1 for s in seen):
+            if len(line.strip()) < 30 or not any(near_copy(line, s) for s in seen):
                 kept.append(line)
             if len(line.strip()) >= 30:
                 seen.append(line)
