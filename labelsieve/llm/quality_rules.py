@@ -20,8 +20,8 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 BUCKETS = 1 << 16
-# Trusted n-grams count as if this many more had been seen in the raw corpus's shares.
-PRIOR_COUNT = 100_000.0
+# Added to a bucket's trusted n-grams, found and expected, so that few of them prove little in a corpus of any size.
+PRIOR_COUNT = 10.0
 # A text is kept if its n-grams are on average at least so much likelier.
 LEAST_LOG_RATIO = -0.1
 
@@ -81,8 +81,8 @@ def bucket_weights(texts: DataFrame) -> list[float]:
     totals = every.agg(ordered.alias("buckets"), F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
 
     def ratio(x: Column) -> Column:
-        share = x.raw / F.col("all_raw")
-        return F.log((x.good + PRIOR_COUNT * share) / (F.col("all_good") + PRIOR_COUNT) / share)
+        expected = F.col("all_good") * (x.raw / F.col("all_raw"))
+        return F.log((x.good + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
     return totals.select(F.transform("buckets", lambda x: F.coalesce(ratio(x), F.lit(0.0)))).first()[0]
 

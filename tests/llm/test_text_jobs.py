@@ -151,6 +151,20 @@ def test_rule_figures_and_verdict(spark):
     assert quality_rules.apply_rules(df.limit(0), quality_rules.bucket_weights(df.limit(0))).collect() == []
 
 
+@pytest.mark.parametrize("n_trusted", [20, 100])
+def test_small_tables_reject_junk_and_keep_unseen_words(spark, n_trusted):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=9))
+    junk = [word() for _ in range(20)]
+    texts = [("trusted", " ".join(word() for _ in range(100))) for _ in range(n_trusted)]
+    texts += [("unseen", " ".join(word() for _ in range(100))) for _ in range(20)]
+    texts += [("junk", " ".join(rng.choices(junk, k=100))) for _ in range(60)]
+    df = spark.createDataFrame(texts, "kind string, text string").withColumn("trusted", F.col("kind") == "trusted")
+    got = quality_rules.apply_rules(df, quality_rules.bucket_weights(df)).where("not base_failed").collect()
+    kept = {k: np.mean([r.kept for r in got if r.kind == k]) for k in ("trusted", "unseen", "junk")}
+    assert kept == {"trusted": 1, "unseen": 1, "junk": 0}
+
+
 def test_language_on_held_out_sentences(spark):
     known = {"en": "the house where they were living with their mother was near the old bridge and this was what he thought of",
              "de": "das haus in dem sie mit ihrer mutter wohnten lag nahe der alten brücke und das war es was er sich dachte"}
