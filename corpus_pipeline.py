@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labelsieve.llm.language import UNKNOWN, identify, learn_profiles
 from labelsieve.llm.line_duplicates import without_repeated_lines
 from labelsieve.llm.near_duplicates import near_duplicates
-from labelsieve.llm.packing import pack
+from labelsieve.llm.packing import pack_texts
 from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
 from labelsieve.llm.worktables import WorkTables
 
@@ -53,8 +53,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """Training sequences of bytes, with an end mark after each document."""
-    return pack(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n_tokens")), "n_tokens")
+    """Training sequences of bytes, with an end mark after each document: one row per piece, with its bytes."""
+    return pack_texts(docs)
 
 
 STAGES = [

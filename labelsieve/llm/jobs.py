@@ -15,7 +15,7 @@ from labelsieve.llm.embedding_duplicates import embedding_duplicates
 from labelsieve.llm.language import identify, learn_profiles
 from labelsieve.llm.line_duplicates import without_repeated_lines
 from labelsieve.llm.near_duplicates import near_duplicates
-from labelsieve.llm.packing import pack
+from labelsieve.llm.packing import pack_texts
 from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
 from labelsieve.llm.quality_rules import apply_rules, bucket_weights
 from labelsieve.llm.token_files import read_token_files, write_token_files
@@ -54,9 +54,8 @@ def repeated_lines(spark: SparkSession, tables_folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_folder: str) -> DataFrame:
     """All documents packed into training sequences of a byte-level model, whose
-    tokens are the bytes of the text and an end mark: one row per piece."""
-    docs = _table(spark, tables_folder, "documents")
-    return pack(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n_tokens")), "n_tokens")
+    tokens are the bytes of the text and an end mark: one row per piece, with its bytes."""
+    return pack_texts(_table(spark, tables_folder, "documents"))
 
 
 def document_languages(spark: SparkSession, tables_folder: str) -> DataFrame:

@@ -44,6 +44,25 @@ def pack(docs: DataFrame, length_column: str, id_column: str = "doc_id", capacit
     return packed.withColumnRenamed("id", id_column)
 
 
+def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+    """``pack`` for a byte-level model, whose tokens are the bytes of a text and an
+    end mark, with the ``bytes`` of each piece. The end mark is no byte: the last
+    piece of a document has one byte less than its length. A null text is empty.
+    """
+    largest = max(capacities)
+    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    # Ids can repeat, so a text is found by its digest as well.
+    rows = docs.select(F.struct(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("digest")).alias("row"), text.alias("text"))
+    packed = pack(rows.select("row", (F.length("text") + 1).alias("n_tokens")), "n_tokens", "row", capacities)
+    # Cut before the join, so that no row is longer than a sequence.
+    cut = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / largest).cast("int")),
+                      lambda i: F.substring(F.col("text"), i * largest + 1, F.lit(largest)))
+    pieces = rows.select("row", F.posexplode(cut).alias("piece", "bytes")).dropDuplicates(["row", "piece"])
+    return packed.join(pieces, ["row", "piece"]).select(
+        F.col("row.id").alias(id_column), "piece", "start", "length", "sequence", "capacity", "offset", "bytes")
+
+
 def _packed(batches: Iterator[pa.RecordBatch], capacities: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if rows is None or not len(rows):

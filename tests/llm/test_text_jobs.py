@@ -122,6 +122,22 @@ def test_packing_holds_every_token_once(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, n int"), "n").collect() == []
 
 
+def test_sequences_can_be_built_from_the_packed_pieces(spark):
+    texts = [(1, "é" * 70), (1, "other text, same id"), (2, ""), (3, None), (None, "no id"), (4, "x" * 99), (4, "x" * 100), (5, "twice"), (5, "twice")]
+    got = packing.pack_texts(spark.createDataFrame(texts, "doc_id long, text string"), capacities=(50, 100)).collect()
+    sequences, found = {}, []
+    for r in sorted(got, key=lambda r: (r.sequence, r.offset)):
+        built = sequences.setdefault(r.sequence, [])
+        assert r.offset == len(built) and r.length - len(r.bytes) in (0, 1)
+        built += [*r.bytes, *["end"] * (r.length - len(r.bytes))]
+    for r in got:
+        if r.piece == 0:
+            found.append((r.doc_id, bytes(r.bytes)[:50]))
+    assert sorted(found, key=str) == sorted([(i, (t or "").encode()[:100][:50]) for i, t in texts], key=str)
+    assert sum(s.count("end") for s in sequences.values()) == len(texts)
+    assert sum(len(s) for s in sequences.values()) == sum(len((t or "").encode()) + 1 for _, t in texts)
+
+
 def figures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
