@@ -48,13 +48,13 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     suspects = firsts.join(near, "line", "left").where("n > 1 or near")
     later = lines.select("line", "doc", "place").join(suspects, "line").where(
         F.coalesce("near", F.lit(False)) | (F.struct("doc", "place") != F.col("first")))
-    removed = later.distinct().groupBy("doc.row").agg(F.sort_array(F.collect_list("place")).alias("removed_lines"))
+    removed = later.distinct().groupBy(F.col("doc.row").alias("_removed_row")).agg(F.sort_array(F.collect_list("place")).alias("removed_lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines"))
-    joined = docs.join(removed, docs["_row"] == removed["row"], "left").withColumn("_lines", F.split(text_column, "\n"))
+    joined = docs.join(removed, F.col("_row") == F.col("_removed_row"), "left").withColumn("_lines", F.split(text_column, "\n"))
     text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n"))
     return joined.withColumn(text_column, text).withColumn(
-        "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))).drop("_row", "row", "_lines")
+        "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))).drop("_row", "_removed_row", "_lines")
 
 
 def words_of(text: Column) -> Column:

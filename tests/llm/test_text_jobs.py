@@ -98,9 +98,10 @@ def test_later_near_copies_of_lines_go(spark):
             if len(line.strip()) >= 30:
                 seen.append(line)
         expected[i] = None if text is None else "\n".join(kept)
-    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("removed_lines", F.lit(1)).withColumn("place", F.lit(2))
+    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("removed_lines", F.lit(1)).withColumn("place", F.lit(2)).withColumn("row", F.lit(3))
     got = line_duplicates.without_repeated_lines(df).collect()
     assert len(got) == len(docs) and {r.doc_id: r.text for r in got} == expected
+    assert all((r.place, r.row) == (2, 3) for r in got)
     assert line_duplicates.without_repeated_lines(df.limit(0)).collect() == []
 
 
