@@ -56,6 +56,12 @@ def split_record(c: Column | str) -> Column:
     )
 
 
+def record_fields(c: Column | str) -> Column:
+    """As ``split_record``; a record without quotes is split at its commas, which
+    is cheaper. Its cost depends on the record alone, not on the widest header."""
+    return F.when(F.contains(_col(c), F.lit('"')), split_record(c)).otherwise(F.split(_col(c), ",", -1))
+
+
 def field_count(c: Column | str) -> Column:
     """Number of fields in a CSV record; quoted commas do not separate."""
     stripped = F.regexp_replace(_col(c), r'(^|,)"(?:[^"]|"")*+"', "$1")

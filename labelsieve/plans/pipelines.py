@@ -25,22 +25,20 @@ row-number limit that Spark applies inside each task before the shuffle.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelsieve.functions.csvtext import record_values, value_at
+from labelsieve.functions.csvtext import first_position, record_fields, value_at
 from labelsieve.functions.text import kept_by_blank, kept_by_null, na_to_null
 from labelsieve.operators import checks, stats
 from labelsieve.operators.deliveries import infer_column_types, manifest_header_names, typed_value
 from labelsieve.plans._sql import split_record_sql
 from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
-from labelsieve.sources.records import csv_headers, non_empty_records, plan_headers, read_delivered_csv
+from labelsieve.sources.records import non_empty_records, read_delivered_csv
 from labelsieve.sources.tables import LABEL_COLUMNS
 from labelsieve.workspace import (
     broadcast_if_small,
@@ -86,8 +84,10 @@ def run_csv_label_etl(
     successful run (by delivery time) then replaces the snapshot at
     ``<output_root>/latest``. An output root overlapping an input is refused.
 
-    Counts are partial aggregates, and the preview's row-number limit cuts each
-    file to five rows inside every task.
+    Records are parsed once, into a work table; the write, the counts and the
+    previews read that. Each run's files hold its rows in line order and follow
+    each other by name. Counts are partial aggregates, and the preview's
+    row-number limit cuts each file to five rows inside every task.
     """
     refuse_overlap(input_paths, output_root)
     runs_root, latest = f"{output_root}/runs", f"{output_root}/latest"
@@ -99,9 +99,11 @@ def run_csv_label_etl(
     )
     good = files.join(manifest.where("has_key").select("file_id"), "file_id", "left_semi")
 
-    rows = read_delivered_csv(good, lines).withColumn("run_id", _per_file_run_ids(prefix))
+    parsed = f"{output_root}/work/{prefix}"
+    read_delivered_csv(good, lines).write.parquet(parsed)
+    rows = spark.read.parquet(parsed).withColumn("run_id", _per_file_run_ids(prefix))
     kept = rows.where(kept_by_blank(key))
-    sinks.versioned_sink_many(kept.select("run_id", *LABEL_COLUMNS), runs_root, fmt="csv")
+    sinks.versioned_sink_many(kept.select("run_id", "line_no", *LABEL_COLUMNS), runs_root, fmt="csv", order_by=["line_no"])
 
     counts = stats.filter_stats_by(rows, ["file_id"], kept_by_blank(key))
     shown = kept.select("file_id", "line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LABEL_COLUMNS])
@@ -263,6 +265,10 @@ UNION ALL SELECT 5, 'expect_column_type', 'LabelName', true, 'string', NULL, NUL
 UNION ALL SELECT 6, 'expect_column_type', 'Confidence', true, 'string', NULL, NULL"""
 
 
+# What a typed run stores for every delivery, whatever columns it has.
+_TYPED_ROW = "line_no bigint, {key} string, row variant, run_id string"
+
+
 def run_typed_etl(
     spark: SparkSession, files: DataFrame, lines: DataFrame, output_root: str, key: str = KEY
 ) -> DataFrame:
@@ -270,130 +276,55 @@ def run_typed_etl(
 
     Each file's columns get their inferred types and NA tokens become NULL;
     rows whose key is then NULL are dropped and the rest written as Parquet to
-    ``<output_root>/layout_<digest>/run_id=<id>``. Files with the same column
-    names and types share a layout and are written together; the folder is
-    named by a digest of the layout, so later runs of the same layout append
-    beside earlier ones and never mix schemas in one folder.
-
-    The records are parsed once into a staging table partitioned by layout, so
-    each layout's write reads only its own partition: the input is scanned a
-    fixed number of times however many layouts there are. Each run's output is
-    read back and its count reconciled with the kept count; a mismatch only
-    warns. The report also previews each run's first five written rows, in
-    line order, as JSON text (``sample_rows``).
+    ``<output_root>/runs/run_id=<id>``. All files share one stored schema: the
+    record's line number, the key as delivered, and ``row``, a VARIANT object that
+    holds every column under its name with its type. So one write serves every
+    delivery, however many headers and types there are. ``read_typed_run`` gives
+    a run back as a table with the delivery's own columns.
+
+    Each run's output is read back and its count reconciled with the count that
+    type inference kept; a mismatch only warns. The report also previews each
+    run's first five written rows, in line order, as JSON text (``sample_rows``).
     """
     prefix = new_run_id("parquet")
-    layouts = (
-        infer_column_types(files, lines)
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type", "stored_type"))).alias("layout"))
-    )
-    key_at = F.array_position(F.transform("layout", lambda c: c["column_name"]), F.lit(key))
-    layouts = layouts.withColumns(
-        {"has_key": key_at > 0, "key_pos": key_at.cast("int"), "layout_key": F.to_json("layout")}
-    )
-    work = f"{output_root}/work/{prefix}"
-    layouts.write.parquet(f"{work}/layouts")
-    layouts = spark.read.parquet(f"{work}/layouts")
-
-    # A handful of header variants and type combinations, not one per file.
-    distinct_layouts = layouts.where("has_key").select("layout_key", "layout").distinct().orderBy("layout_key").collect()
-    layout_ids = spark.createDataFrame(
-        [(r["layout_key"], i) for i, r in enumerate(distinct_layouts)], "layout_key string, layout_idx int"
-    )
-    # The layout ids were just collected, so their (small) size is known.
-    keyed = layouts.where("has_key").join(F.broadcast(layout_ids), "layout_key").select("file_id", "layout_idx", "key_pos")
-
-    hdr = csv_headers(files).select("file_id", "n_names")
-    plan = plan_headers(hdr, F.col("n_names"))
-    stage_path = f"{work}/staging"
-    (
-        non_empty_records(lines)
-        .join(broadcast_if_small(keyed), "file_id")
-        .select("layout_idx", "file_id", "line_no", "key_pos", record_values("text", plan.width).alias("vals"))
-        .write.partitionBy("layout_idx")
-        .parquet(stage_path)
-    )
-    # With a schema, since a run without any record leaves an empty folder.
-    staged = spark.read.schema(
-        "file_id bigint, line_no bigint, key_pos int, vals array<string>, layout_idx int"
-    ).parquet(stage_path)
-    key_value = na_to_null(value_at(F.col("vals"), F.col("key_pos")))
-    counts = staged.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("initial_count"), F.count_if(key_value.isNotNull()).alias("transformed_count")
-    )
-
-    def typed_columns(i: int, names: list[str]) -> list[F.Column]:
-        return [
-            typed_value(na_to_null(value_at(F.col("vals"), F.lit(c["position"] + 1))), c["stored_type"]).alias(name)
-            for c, name in zip(distinct_layouts[i]["layout"], names)
-        ]
-
-    def run_layout(i: int) -> None:
-        # Write the layout's runs, read them back and count rows per run, and
-        # keep each run's first five written rows in line order (as JSON text,
-        # so that files of different layouts share one report column). The
-        # counts and previews go to small tables of the work folder.
-        names = stored_names([c["column_name"] for c in distinct_layouts[i]["layout"]], key)
-        kept_rows = (
-            staged.where(F.col("layout_idx") == i)
-            .select("file_id", "line_no", _per_file_run_ids(prefix).alias("run_id"), *typed_columns(i, names))
-            .where(F.col(key).isNotNull())
-        )
-        dest = f"{output_root}/layout_{_layout_digest(distinct_layouts[i]['layout_key'])}"
-        sinks.versioned_sink_many(kept_rows.drop("file_id", "line_no"), dest)
-        (
-            spark.read.schema("run_id string").parquet(dest)
-            .where(F.col("run_id").startswith(prefix + "_"))
-            .groupBy("run_id")
-            .agg(F.count(F.lit(1)).alias("validated_count"))
-            .write.parquet(f"{work}/read_back/layout_idx={i}")
-        )
-        first = stats.first_rows_per_group(kept_rows, "file_id", ["line_no"], names, 5)
-        first.select("file_id", F.transform("rows", lambda r: F.to_json(r)).alias("sample_rows")).write.parquet(
-            f"{work}/previews/layout_idx={i}"
-        )
-
-    # Each layout reads only its own staging partition; its jobs are
-    # independent of the other layouts', so all run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(distinct_layouts)))) as pool:
-        list(pool.map(run_layout, range(len(distinct_layouts))))
-
-    if distinct_layouts:
-        back = spark.read.parquet(f"{work}/read_back").select("run_id", "validated_count")
-        previews = spark.read.parquet(f"{work}/previews").select("file_id", "sample_rows")
-    else:
-        back = spark.createDataFrame([], "run_id string, validated_count bigint")
-        previews = spark.createDataFrame([], "file_id bigint, sample_rows array<string>")
+    runs_root, layouts_path = f"{output_root}/runs", f"{output_root}/layouts/batch={prefix}"
+    _column_layouts(infer_column_types(files, lines), key).withColumn("run_id", _per_file_run_ids(prefix)).write.parquet(layouts_path)
+    layouts = spark.read.parquet(layouts_path)
+
+    readable = broadcast_if_small(layouts.where("key_position > 0").select("file_id", "run_id", "key_position", "columns"))
+    records = non_empty_records(lines).join(readable, "file_id").select(
+        "run_id", "line_no", "key_position", "columns", record_fields("text").alias("fields"))
+    kept = records.select(
+        "run_id", "line_no", na_to_null(value_at(F.col("fields"), F.col("key_position"))).alias(key),
+        _typed_row(F.col("fields"), F.col("columns")).alias("row"),
+    ).where(F.col(key).isNotNull())
+    sinks.versioned_sink_many(kept, runs_root)
+
+    # With a schema, since runs without any record leave an empty folder.
+    back = spark.read.schema(_TYPED_ROW.format(key=f"`{key}`")).parquet(runs_root).where(F.col("run_id").startswith(prefix + "_"))
+    counts = back.groupBy("run_id").agg(F.count(F.lit(1)).alias("validated_count"))
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("line_no"))
+    first_rows = F.sort_array(F.collect_list(F.struct("place", F.to_json("row").alias("row"))))
+    previews = back.withColumn("place", place).where("place <= 5").groupBy("run_id").agg(
+        F.transform(first_rows, lambda r: r["row"]).alias("sample_rows"))
 
     # Every CSV file gets a report row, also one whose header or line
     # separator is missing and so has no readable records or layout.
-    every_file = manifest_header_names(files).select(
-        "file_id", F.array_contains("names", F.lit(key)).alias("has_key")
-    )
-    type_of = {name: _type_in_layout(name) for name in ("ImageID", "Confidence")}
-    ok = F.col("has_key")
+    every_file = manifest_header_names(files).select("file_id", F.array_contains("names", F.lit(key)).alias("success"))
+    number = lambda c: F.when(F.col("success"), F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
     report = (
-        every_file.join(layouts.select("file_id", "layout", "layout_key"), "file_id", "left")
+        every_file.join(layouts.drop("run_id"), "file_id", "left")
         .withColumn("run_id", _per_file_run_ids(prefix))
-        .join(counts, "file_id", "left")
-        .join(back, "run_id", "left")
-        .join(previews, "file_id", "left")
+        .join(counts, "run_id", "left")
+        .join(previews, "run_id", "left")
         .select(
             "file_id",
-            ok.alias("success"),
-            F.when(ok, F.coalesce("initial_count", F.lit(0))).cast("bigint").alias("initial_count"),
-            F.when(ok, F.coalesce("transformed_count", F.lit(0))).cast("bigint").alias("transformed_count"),
-            F.when(ok, F.coalesce("initial_count", F.lit(0)) - F.coalesce("transformed_count", F.lit(0)))
-            .cast("bigint")
-            .alias("filtered_count"),
-            F.when(ok, F.coalesce("validated_count", F.lit(0))).cast("bigint").alias("validated_count"),
-            F.when(ok, type_of["ImageID"]).alias("image_id_type"),
-            F.when(ok, type_of["Confidence"]).alias("confidence_type"),
-            F.when(ok, F.concat(
-                F.lit(f"{output_root}/layout_"), F.substring(F.sha1("layout_key"), 1, 16), F.lit("/run_id="), F.col("run_id")
-            )).alias("run_location"),
-            F.when(ok, F.coalesce("sample_rows", F.array().cast("array<string>"))).alias("sample_rows"),
+            "success",
+            *[number(c) for c in ("initial_count", "transformed_count", "filtered_count", "validated_count")],
+            F.when(F.col("success"), _type_in_layout("ImageID")).alias("image_id_type"),
+            F.when(F.col("success"), _type_in_layout("Confidence")).alias("confidence_type"),
+            F.when(F.col("success"), F.concat(F.lit(f"{runs_root}/run_id="), "run_id")).alias("run_location"),
+            F.when(F.col("success"), F.coalesce("sample_rows", F.array().cast("array<string>"))).alias("sample_rows"),
         )
     )
     report_path = f"{output_root}/reports/{prefix}"
@@ -405,13 +336,61 @@ def run_typed_etl(
     return report
 
 
+def _column_layouts(types: DataFrame, key: str) -> DataFrame:
+    """Per file: its columns in order (name, inferred_type, stored_type), the
+    key's position from 1 (0: none), and rows read, kept and dropped."""
+    column = F.struct("position", F.col("column_name").alias("name"), "inferred_type", "stored_type")
+    missing = F.max(F.when(F.col("column_name") == key, F.col("null_count")))
+    layouts = types.groupBy("file_id").agg(
+        F.sort_array(F.collect_list(column)).alias("columns"),
+        F.max("records").alias("initial_count"),
+        missing.alias("filtered_count"))
+    names = F.transform("columns", lambda c: c["name"])
+    # Names can still repeat, as in "a,a,a.1". Such a file's columns are stored by their place.
+    repeated = F.size(F.array_distinct(names)) < F.size("columns")
+    stored = F.transform("columns", lambda c: F.struct(
+        F.when(repeated, F.concat(F.lit("column "), c["position"] + 1)).otherwise(c["name"]).alias("stored_name"),
+        c["name"].alias("name"), c["inferred_type"].alias("inferred_type"), c["stored_type"].alias("stored_type")))
+    return layouts.select(
+        "file_id", stored.alias("columns"), first_position(names, key).alias("key_position"), "initial_count",
+        (F.col("initial_count") - F.col("filtered_count")).alias("transformed_count"), "filtered_count")
+
+
+def _typed_row(fields: Column, columns: Column) -> Column:
+    """A record's fields as a VARIANT object, each with its column's stored type."""
+
+    def entry(column: Column, field: Column) -> Column:
+        value = na_to_null(field)
+        typed = lambda t: typed_value(value, t).cast("variant")
+        kind = column["stored_type"]
+        return F.struct(column["stored_name"], F.when(kind == "string", value.cast("variant"))
+                        .when(kind == "bigint", typed("bigint")).when(kind == "double", typed("double")).otherwise(typed("boolean")))
+
+    own = F.slice(fields, F.lit(1), F.size(columns))
+    return F.call_function("to_variant_object", F.map_from_entries(F.zip_with(columns, own, entry)))
+
+
+def read_typed_run(spark: SparkSession, output_root: str, run_id: str, key: str = KEY) -> DataFrame:
+    """The rows of one typed run as a table: line_no, then the delivery's columns
+    in their order with their inferred types."""
+    layout = spark.read.parquet(f"{output_root}/layouts").where(F.col("run_id") == run_id).select("columns").first()
+    if layout is None:
+        raise FileNotFoundError(f"no typed run {run_id!r} under {output_root}")
+    rows = spark.read.schema(_TYPED_ROW.format(key=f"`{key}`")).parquet(f"{output_root}/runs").where(F.col("run_id") == run_id)
+    values = rows.select("line_no", F.col("row").cast("map<string,variant>").alias("values"))
+    names = stored_names([c["name"] for c in layout["columns"]], key)
+    return values.select("line_no", *[
+        F.try_element_at("values", F.lit(c["stored_name"])).cast(c["stored_type"]).alias(name)
+        for c, name in zip(layout["columns"], names)])
+
+
 def stored_names(names: list[str], key: str = KEY) -> list[str]:
-    """Column names a table can hold: names equal up to case, or equal to a
-    column the run adds, get ``.1``, ``.2``... appended. The key keeps its name."""
-    taken, out = {"file_id", "line_no", "run_id", key.lower()}, []
+    """Column names a table can hold: names equal up to case, or equal to
+    ``line_no``, get ``.1``, ``.2``... appended. The key keeps its name."""
+    taken, out = {"line_no", key.lower()}, []
     for name in names:
         stored, n = name, 0
-        while stored != key and stored.lower() in taken:
+        while (stored != key or key in out) and stored.lower() in taken:
             n += 1
             stored = f"{name}.{n}"
         taken.add(stored.lower())
@@ -419,13 +398,9 @@ def stored_names(names: list[str], key: str = KEY) -> list[str]:
     return out
 
 
-def _layout_digest(layout_key: str) -> str:
-    return hashlib.sha1(layout_key.encode("utf-8")).hexdigest()[:16]
-
-
 def _type_in_layout(name: str) -> F.Column:
     """The inferred type of the column called ``name`` in a file's layout."""
-    matches = F.filter("layout", lambda s: s["column_name"] == F.lit(name))
+    matches = F.filter("columns", lambda c: c["name"] == F.lit(name))
     return F.try_element_at(matches, F.lit(1))["inferred_type"]
 
 

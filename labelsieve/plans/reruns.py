@@ -152,7 +152,8 @@ def rerun_stopped_inputs(
     rows = _delivered_label_rows(delivered, lines, label_rows).join(untyped, "file_id")
     keep = keep_for_variant(F.col("variant"), key)
     kept = rows.where(keep)
-    sinks.versioned_sink_many(kept.where(F.col("variant") == "csv").select("run_id", *LABEL_COLUMNS), csv_root, fmt="csv")
+    sinks.versioned_sink_many(
+        kept.where(F.col("variant") == "csv").select("run_id", "line_no", *LABEL_COLUMNS), csv_root, fmt="csv", order_by=["line_no"])
     sinks.versioned_sink_many(kept.where(F.col("variant") != "csv").select("run_id", *LABEL_COLUMNS), parquet_root)
 
     stored = ", ".join(f"{c} string" for c in [*LABEL_COLUMNS, "run_id"])

@@ -134,16 +134,27 @@ def versioned_sink(
     return path
 
 
-def versioned_sink_many(df: DataFrame, root: str, run_col: str = "run_id", fmt: str = "parquet") -> None:
+def versioned_sink_many(
+    df: DataFrame, root: str, run_col: str = "run_id", fmt: str = "parquet", order_by: list[str] | tuple[str, ...] = ()
+) -> None:
     """Write many runs in one distributed job, each to ``root/run_id=<id>``.
 
     Run ids must be new; appending under fresh run ids never touches earlier
     runs' folders. Rows are gathered by run first, which keeps the files of a run
     few; Spark splits the partitions of large runs and merges those of small ones.
+
+    With ``order_by``, the rows of a run are written in the order of those
+    columns, which are not stored: its files, read by name, continue each other.
     """
-    writer = df.hint("rebalance", F.col(run_col)).write.mode("append").partitionBy(run_col)
+    if order_by:
+        # Never null, or Spark would rewrite the column for the folder names and sort by it again.
+        placed = df.withColumn(run_col, F.coalesce(run_col, F.lit("")))
+        placed = placed.repartitionByRange(run_col, *order_by).sortWithinPartitions(run_col, *order_by).drop(*order_by)
+    else:
+        placed = df.hint("rebalance", F.col(run_col))
+    writer = placed.write.mode("append").partitionBy(run_col)
     if fmt == "csv":
-        writer.options(**csv_write_options(len(df.columns) - 1)).csv(root)
+        writer.options(**csv_write_options(len(placed.columns) - 1)).csv(root)
     else:
         writer.parquet(root)
 

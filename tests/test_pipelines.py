@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -109,8 +110,6 @@ def test_typed_etl_reconciled(spark, scale):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.1"])
 def test_typed_run_report_previews_first_written_rows(spark, tmp_path, scale):
-    import json
-
     from tests.test_delivery_jobs import NA
 
     from labelsieve.sources import tables
@@ -195,3 +194,59 @@ def test_unreadable_files_still_get_checked(spark):
     report = {r["file_id"]: r for r in ragged_record_report(files, lines).collect()}
     for fid in (9_000_000_000_001, 9_000_000_000_002):
         assert report[fid]["records"] == 0 and report[fid]["sound_records"] == 0
+
+
+def test_rows_of_a_large_run_stay_in_line_order(spark, tmp_path):
+    """Made-up deliveries, the first large enough for several output files."""
+    n = 30_000
+    files = spark.createDataFrame(
+        [(1, "a.csv", "csv", "human", "ImageID,LabelName,Confidence", "\n", 1), (2, "b.csv", "csv", "human", "ImageID", "\n", 2)],
+        "file_id bigint, file_name string, format string, source string, header string, line_sep string, delivered_at int",
+    )
+    lines = spark.range(n, 0, -1, 7).selectExpr("1L as file_id", "id as line_no", "concat(id, ',/m/a,1') as text").union(
+        spark.sql("select 2L, 1L, 'x' union all select 2L, 2L, ' '"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        report = p.run_csv_label_etl(spark, files, lines, str(tmp_path / "out"), []).orderBy("file_id").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [r.transformed_count for r in report] == [n, 1]
+    parts = sorted(f for f in os.listdir(report[0].output_path) if f.endswith(".csv"))
+    assert len(parts) > 1
+    written = []
+    for part in parts:
+        with open(os.path.join(report[0].output_path, part)) as f:
+            written += f.read().splitlines()[1:]
+    assert written == [f"{i},/m/a,1" for i in range(1, n + 1)]
+
+
+def test_typed_run_reads_back_with_its_own_columns(spark, tmp_path):
+    from tests.test_delivery_jobs import _delivery
+
+    headers = ["ImageID,score,imageid,ok", "a,a,a.1,ImageID", "line_no,ImageID"]
+    records = [["x,1.5,7,true", "y,NA,8", "NA,2,9,false"], ["1,2,3,4"], ["5,6", "6,007"]]
+    files, lines = _delivery(spark, headers, records)
+    root = str(tmp_path / "typed")
+    report = {r.file_id: r for r in p.run_typed_etl(spark, files, lines, root).collect()}
+    assert [json.loads(r) for r in report[0].sample_rows] == [
+        {"ImageID": "x", "score": 1.5, "imageid": 7, "ok": True}, {"ImageID": "y", "score": None, "imageid": 8, "ok": None}]
+
+    def table(i):
+        df = p.read_typed_run(spark, root, report[i].run_location.rpartition("=")[2])
+        return df.dtypes, [tuple(r) for r in df.orderBy("line_no").collect()]
+
+    assert table(0) == (
+        [("line_no", "bigint"), ("ImageID", "string"), ("score", "double"), ("imageid.1", "bigint"), ("ok", "boolean")],
+        [(1, "x", 1.5, 7, True), (2, "y", None, 8, None)])
+    assert table(1)[1] == [(1, 1, 2, 3, 4)]
+    assert table(2) == ([("line_no", "bigint"), ("line_no.1", "bigint"), ("ImageID", "bigint")], [(1, 5, 6), (2, 6, 7)])
+
+
+def test_a_very_wide_header_does_not_stop_other_files(spark, tmp_path):
+    from tests.test_delivery_jobs import _delivery
+
+    files, lines = _delivery(spark, ["ImageID,b" + "," * 10_000, "ImageID,LabelName"], [["x,1", "y,2"], ["x,/m/a"]])
+    got = {r.file_id: r for r in p.run_typed_etl(spark, files, lines, str(tmp_path / "typed")).collect()}
+    assert [(got[i].success, got[i].validated_count) for i in (0, 1)] == [(True, 2), (True, 1)]
+    assert len(json.loads(got[0].sample_rows[0])) == 10_002

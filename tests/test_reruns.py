@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from labelsieve.operators import checks
-from labelsieve.plans import reruns
+from labelsieve.plans import pipelines, reruns
 from labelsieve.sinks import files as sinks
 from labelsieve.sources import tables
 from tests.compare import duck
@@ -96,6 +96,9 @@ def test_reruns_each_stopped_input_with_its_variant(spark, tmp_path):
         back = (sinks.read_csv_files(spark, r["output_path"]) if fmt_out == "csv"
                 else spark.read.parquet(r["output_path"]))
         assert back.count() == kept
+        if r["variant"] == "typed":
+            back = pipelines.read_typed_run(spark, f"{out}/runs/typed", r["run_id"]).drop("line_no")
+            assert back.count() == kept
         assert back.columns == ["ImageID", "LabelName", "Confidence"]
 
     assert got["landing/" + csv_ok[1][1]]["attempts"] == 1
