@@ -19,6 +19,7 @@ from labelsieve.llm.packing import pack_texts
 from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
 from labelsieve.llm.quality_rules import apply_rules, bucket_weights
 from labelsieve.llm.token_files import read_token_files, write_token_files
+from labelsieve.llm.web_archives import all_captures, read_records, write_archives
 from labelsieve.llm.worktables import WorkTables
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -101,3 +102,13 @@ def byte_pair_round_trip(spark: SparkSession, tables_folder: str, tokenizer_fold
 def duplicate_embeddings(spark: SparkSession, tables_folder: str) -> DataFrame:
     """The group of near-equal vectors that each embedding belongs to: vec_id, n_links, component_id, kept."""
     return embedding_duplicates(_table(spark, tables_folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Writes all pages to WARC files and reads them back through their index: page_id,
+    payload_bytes, payload_digest, record_type and refers_to."""
+    pages = _table(spark, tables_folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = read_records(all_captures(write_archives(pages, WorkTables(spark, "web-archives"))), with_payload=False)
+    return records.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast(kind).alias("refers_to"))
