@@ -155,6 +155,8 @@ def versioned_sink_many(
     writer = placed.write.mode("append").partitionBy(run_col)
     if fmt == "csv":
         writer.options(**csv_write_options(len(placed.columns) - 1)).csv(root)
+    elif fmt == "text":
+        writer.text(root)
     else:
         writer.parquet(root)
 
