@@ -23,6 +23,10 @@ from labelsieve.llm.words import pieces
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
 
+# Characters and bytes handled at once in a task: each takes some 80 bytes of memory
+# meanwhile. A longer text goes through in slices.
+SLICE = 1 << 20
+
 _EDGE = 1
 _BITS = np.uint64(21)
 
@@ -63,7 +67,7 @@ def identify(docs: DataFrame, profiles: Profiles, text_column: str = "text") ->
     schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text_column):
+        for piece in pieces(batches, text_column, SLICE):
             best, score = _nearest(piece[text_column].to_pylist(), profiles)
             names = [profiles.languages[b] if b >= 0 else UNKNOWN for b in best]
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(names, pa.string()), pa.array(score)],
@@ -77,10 +81,9 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All letter sequences of the texts, and the bounds of each text's."""
-    lower = [(t or "").lower() for t in texts]
-    points = np.frombuffer(" ".join(["", *lower, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All letter sequences of some texts in lower case, and the bounds of each text's."""
+    points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     letter = _letters()[points]
     points = np.where(letter, points, np.uint64(_EDGE))
     # At each letter: itself, with the next one, with both neighbours, and a word's first with its edge.
@@ -88,34 +91,57 @@ def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     before, own, after = points[at - 1], points[at], points[at + 1]
     pair = own << _BITS | after
     found = np.stack([own, pair, before << _BITS + _BITS | pair, np.where(before == _EDGE, before << _BITS | own, 0)], axis=1)
-    ends = np.cumsum([1, *(len(t) + 1 for t in lower)])
+    ends = np.cumsum([1, *(len(t) + 1 for t in texts)])
     return found.ravel(), np.searchsorted(at, ends) * 4
 
 
-def _ranked(sequences: np.ndarray) -> np.ndarray:
-    """The most frequent of one text's sequences, in order."""
+def _counts(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, counts = np.unique(sequences, return_counts=True)
-    if len(distinct) and distinct[0] == 0:
-        distinct, counts = distinct[1:], counts[1:]
+    return (distinct[1:], counts[1:]) if len(distinct) and distinct[0] == 0 else (distinct, counts)
+
+
+def _counts_of_long(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_counts`` of all sequences of one text, whatever its length."""
+    total: tuple[np.ndarray, np.ndarray] = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for start in range(0, len(text), SLICE):
+        # The characters beside a slice are seen by its own, but not counted.
+        own = text[start : start + SLICE]
+        left, right = text[max(0, start - 1) : start], text[start + SLICE : start + SLICE + 1]
+        skipped = [4 * c.isalpha() for c in (left, right)]
+        found = _sequences([left + own + right])[0]
+        distinct, counts = _counts(found[skipped[0] : len(found) - skipped[1]])
+        names, place = np.unique(np.concatenate([total[0], distinct]), return_inverse=True)
+        total = names, np.bincount(place, np.concatenate([total[1], counts]), len(names)).astype(np.int64)
+    return total
+
+
+def _counts_of_each(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The different sequences of each text, and how often each occurs."""
+    lower = [(t or "").lower() for t in texts]
+    sequences, bounds = _sequences([t if len(t) <= SLICE else "" for t in lower])
+    return [_counts(sequences[a:b]) if len(t) <= SLICE else _counts_of_long(t) for t, a, b in zip(lower, bounds, bounds[1:])]
+
+
+def _ranked(distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The most frequent sequences, in order."""
     return distinct[np.argsort(-counts, kind="stable")[:PROFILE_LENGTH]]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
+    for piece in pieces(batches, size=SLICE):
         names = np.array(piece["lang"].to_pylist(), object)
         for name in set(names):
-            rows = pa.array(np.flatnonzero(names == name))
-            distinct, counts = np.unique(_sequences(piece["text"].take(rows).to_pylist())[0], return_counts=True)
-            some = distinct > 0
+            # Joined by a space, which starts a new word as the end of a text does.
+            texts = piece["text"].take(pa.array(np.flatnonzero(names == name))).to_pylist()
+            distinct, counts = _counts_of_long(" ".join(texts).lower())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * int(some.sum()), pa.string()), pa.array(distinct[some].astype(np.int64)), pa.array(counts[some])],
+                [pa.array([name] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(counts)],
                 names=["lang", "sequence", "n"])
 
 
 def _nearest(texts: list[str | None], profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
-    sequences, bounds = _sequences(texts)
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
-    own = [_ranked(sequences[a:b]) for a, b in zip(bounds, bounds[1:])]
+    own = [_ranked(*counts) for counts in _counts_of_each(texts)]
     sizes = np.array([len(o) for o in own])
     filled = np.flatnonzero(sizes)
     if not len(filled) or not profiles.languages:
