@@ -22,28 +22,33 @@ from labelsieve.llm.worktables import WorkTables
 LEAST_LANGUAGE_SCORE = 0.2
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole row, so that no column an operator adds can clash."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+def _apart(docs: DataFrame) -> DataFrame:
+    """The same rows under other names, so that no column an operator adds can clash."""
+    return docs.toDF(*[f"own_{c}" for c in docs.columns])
+
+
+def _given_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that went through an operator."""
+    return rows.select(*[F.col(f"`own_{c.replace('`', '``')}`").alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Documents in a language that the corpus names; those without letters go."""
-    named = identify(_wrapped(docs), learn_profiles(docs))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("document.*")
+    named = identify(_apart(docs), learn_profiles(docs), "own_text")
+    return _given_back(named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)), docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
     labels = spark.read.parquet(f"{tables_folder}/labels.parquet")
     insults = {*INSULTS, *words_of_toxic_texts(docs, labels)}
-    return classify(_wrapped(docs), insults=insults).where("good").select("document.*")
+    return _given_back(classify(_apart(docs), "own_text", insults).where("good"), docs)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Documents without lines that near-copy an earlier one. A document that has nothing else goes."""
-    left = without_repeated_lines(_wrapped(docs)).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
-    return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
+    left = without_repeated_lines(_apart(docs), "own_doc_id", "own_text")
+    return _given_back(left.where((F.size("removed_lines") == 0) | (F.trim("own_text") != "")), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
