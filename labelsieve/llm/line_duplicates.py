@@ -11,13 +11,13 @@ Both steps run over characters and once more over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelsieve.llm.worktables import WorkTables
+from labelsieve.workspace import broadcast_if_small
 
 MAX_EDITS = 3
 MAX_WORD_EDITS = 1
@@ -58,56 +58,84 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def words_of(text: Column) -> Column:
-    return F.split(F.trim(text), r"\s+")
+    """Splitting at single spaces gives the same where there is no other white space, and is cheaper."""
+    odd = reduce(Column.__or__, [F.contains(text, F.lit(x)) for x in ("  ", "\t", "\n", "\v", "\f", "\r")])
+    return F.when(odd, F.split(F.trim(text), r"\s+")).otherwise(F.split(F.trim(text), " "))
 
 
-def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Column]:
-    """Keys under which a line is indexed, and looks for equal or shorter lines.
-    With ``words``, ``text`` is an array of words and an edit changes one of them."""
-    parts = max_edits + 1
-    count, cut = (F.size, F.slice) if words else (F.length, F.substring)
-
-    def keys(shorter: int) -> Iterator[Column]:
-        length = count(text) - shorter
-        base, longer = F.floor(length / parts).cast("int"), length % parts
-        for i in range(parts):
-            extra = longer - (parts - i)  # the last segments are the longer ones
-            start, size = 1 + i * base + F.greatest(extra, F.lit(0)), base + (extra >= 0).cast("int")
+def segment_places(max_edits: int) -> list[tuple[int, int, int]]:
+    """Where a line may hold a segment of an equal or shorter line: how much shorter
+    that one is, the segment's number, and by how much edits before it shift it."""
+    places = []
+    for shorter in range(max_edits + 1):
+        for i in range(max_edits + 1):
             # Edits before a segment shift it, and those after it bound how far.
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                piece = cut(text, F.greatest(start + shift, F.lit(1)), size)
-                yield F.xxhash64(length, F.lit(i), piece)
+                places.append((shorter, i, shift))
+    return places
+
+
+def segment_key(text: Column, length: Column, place: tuple[Column, Column, Column], max_edits: int, words: bool = False) -> Column:
+    """The key of what stands at one of the ``segment_places``. ``text`` is ``wide``
+    or, with ``words``, an array of words, of which an edit changes one."""
+    parts = max_edits + 1
+    shorter, i, shift = place
+    own = length - shorter
+    base, extra = F.floor(own / parts).cast("int"), own % parts - (parts - i)  # the last segments are the longer ones
+    start, size = 1 + i * base + F.greatest(extra, F.lit(0)), base + (extra >= 0).cast("int")
+    at = F.greatest(start + shift, F.lit(1))
+    return F.xxhash64(own, i, F.slice(text, at, size) if words else F.substring(text, 4 * at - 3, 4 * size))
 
-    return [k for shorter in range(parts) for k in keys(shorter)]
+
+def wide(text: Column) -> Column:
+    """Four bytes for each character, so that one is found by its number without reading those before."""
+    return F.encode(text, "UTF-32")
+
+
+def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Column]:
+    """All keys of a line; two lines within ``max_edits`` share one."""
+    length = F.size(text) if words else F.length(text)
+    return [segment_key(text if words else wide(text), length, tuple(F.lit(x) for x in place), max_edits, words) for place in segment_places(max_edits)]
 
 
-def _keys(text: Column, max_edits: int) -> Column:
-    """All keys of a line, of its characters and, if it has enough, of its words."""
-    of_words = F.transform(F.filter(F.array(words_of(text)), lambda w: F.size(w) >= LEAST_WORDS),
-                           lambda w: F.array(*segment_keys(w, MAX_WORD_EDITS, words=True)))
-    return F.concat(F.array(*segment_keys(text, max_edits)), F.flatten(of_words))
+def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``lines`` (text and others) once for each ``key`` of their characters and, if they
+    have enough, of their words. Places are spread over rows first: one short
+    expression then makes all keys, which Spark compiles far better than one for each."""
+    place = lambda words, p: F.struct(F.lit(words).alias("of_words"), *[F.lit(x).alias(n) for x, n in zip(p, ("shorter", "segment", "shift"))])
+    places = [place(False, p) for p in segment_places(max_edits)] + [place(True, p) for p in segment_places(MAX_WORD_EDITS)]
+    measured = lines.withColumns({"_length": F.length("text"), "_wide": wide(F.col("text")), "_words": words_of(F.col("text"))}).withColumn("_place", F.explode(F.array(*places)))
+    at = tuple(F.col(f"_place.{n}") for n in ("shorter", "segment", "shift"))
+    key = F.when(F.col("_place.of_words"), segment_key(F.col("_words"), F.size("_words"), at, MAX_WORD_EDITS, words=True)).otherwise(
+        segment_key(F.col("_wide"), F.col("_length"), at, max_edits))
+    return measured.where(~F.col("_place.of_words") | (F.size("_words") >= LEAST_WORDS)).select(*lines.columns, key.alias("key"))
 
 
 def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFrame:
     """The lines that are near copies of another line that first stands earlier."""
     # Eight bytes of the line's digest are enough to tell that different lines meet.
-    keyed = lines.select(F.xxhash64("line").alias("short"), F.explode(_keys(F.col("text"), max_edits)).alias("key"))
-    of_key = Window.partitionBy("key")
-    met = keyed.withColumns({"low": F.min("short").over(of_key), "high": F.max("short").over(of_key)})
-    met = met.where("low != high").select("short").distinct()
-    texts = lines.withColumn("short", F.xxhash64("line")).join(met, "short").groupBy("line").agg(
+    short = lines.withColumn("short", F.xxhash64("line"))
+    keyed = _keyed(short.select("short", "text"), max_edits).select("short", "key")
+    ends = keyed.groupBy("key").agg(F.min("short").alias("low"), F.max("short").alias("high"))
+    shared = tables.keep(ends.where("low != high").select("key"), "shared-keys")
+    met = tables.keep(keyed.join(broadcast_if_small(shared), "key", "left_semi").select("short").distinct(), "met")
+    texts = short.join(broadcast_if_small(met), "short").groupBy("line").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.min("text").alias("text"))
-    texts = tables.keep(texts.withColumn("letters", letter_parity(F.col("text"))), "texts")
-    each = texts.withColumn("key", F.explode(_keys(F.col("text"), max_edits)))
+    # Near copies share many keys, but are compared at the least of them only.
+    each = _keyed(texts, max_edits).join(broadcast_if_small(shared), "key", "left_semi")
+    texts = tables.keep(each.groupBy("line").agg(
+        F.min("first").alias("first"), F.min("text").alias("text"), F.array_sort(F.collect_set("key")).alias("keys"),
+    ).withColumns({"letters": letter_parity(F.col("text")), "words": words_of(F.col("text"))}), "texts")
+    each = texts.withColumn("key", F.explode("keys"))
     late, early = each.alias("late"), each.alias("early")
-    late_words, early_words = words_of(F.col("late.text")), words_of(F.col("early.text"))
     return late.join(
         early,
         (F.col("late.key") == F.col("early.key")) & (F.col("early.first") < F.col("late.first"))
+        & (F.col("late.key") == F.array_min(F.array_intersect(F.col("late.keys"), F.col("early.keys"))))
         & (((F.bit_count(F.col("late.letters").bitwiseXOR(F.col("early.letters"))) <= 2 * max_edits)
             & within_edits(F.col("late.text"), F.col("early.text"), max_edits))
-           | ((F.least(F.size(late_words), F.size(early_words)) >= LEAST_WORDS)
-              & within_edits(late_words, early_words, MAX_WORD_EDITS, words=True))),
+           | ((F.least(F.size("late.words"), F.size("early.words")) >= LEAST_WORDS)
+              & within_edits(F.col("late.words"), F.col("early.words"), MAX_WORD_EDITS, words=True))),
         "left_semi").select("line").distinct()
 
 
