@@ -74,8 +74,7 @@ def classify(docs: DataFrame, text_column: str = "text", insults: Iterable[str]
     at least ``LEAST_SCORE``), which replace columns of those names.
 
     Statistics of votes cover all rows; the scorer is fitted on about
-    ``SAMPLE_ROWS`` different texts, chosen by a hash, and never on more than
-    twice as many. ``insults`` are
+    ``SAMPLE_ROWS`` different texts at most, chosen by a hash. ``insults`` are
     lower-case words. A null text, or one without words, has quality 0.
     """
     insults = pa.array(sorted(insults), pa.string())
@@ -90,7 +89,7 @@ def classify(docs: DataFrame, text_column: str = "text", insults: Iterable[str]
     chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < int(share * (1 << 30))
     # Copies of a text are chosen together, and could be a third of all rows.
     sample = texts.where(chosen).distinct().mapInArrow(
-        lambda b: _features_and_patterns(b, insults), "pattern long, buckets binary").limit(2 * SAMPLE_ROWS).toArrow()
+        lambda b: _features_and_patterns(b, insults), "pattern long, buckets binary").toArrow()
     weights = fit_scorer([np.frombuffer(b, "<i4") for b in sample["buckets"].to_pylist()],
                          np.array([labels[p] for p in sample["pattern"].to_pylist()]))
 
