@@ -141,7 +141,7 @@ def start_csv_file_ingest(
     ``manifest`` is a stream too, of one row per delivered file (file_name,
     file_id, header). File and manifest row may come in either order: the one
     that comes first waits in the query's state, which holds names and headers,
-    never records. Each micro-batch writes its own ``batch_id=<n>`` folder, so
+    never records. A file whose manifest row is logged again is not read again. Each micro-batch writes its own ``batch_id=<n>`` folder, so
     a batch that runs again replaces only itself.
     """
     arrived = (
@@ -151,7 +151,7 @@ def start_csv_file_ingest(
         .load(landing)
         .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
     )
-    ready = arrived.join(manifest.select("file_name", "file_id", "header"), "file_name")
+    ready = arrived.join(manifest.select("file_name", "file_id", "header").dropDuplicates(["file_name"]), "file_name")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         positions = [first_position(header_names("header"), c).alias(f"_pos{i}") for i, c in enumerate(LABEL_COLUMNS)]
