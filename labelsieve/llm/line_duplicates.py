@@ -158,9 +158,7 @@ def within_edits(a: Column, b: Column, max_edits: int, words: bool = False) -> C
     shift = lambda name, bits: F.call_function(name, bits, F.lit(1))
     either = lambda *bits: reduce(Column.bitwiseOR, bits)
 
-    def step(chars: Column, reached: Column, c: Column, at: Column) -> Column:
-        equal = either(*[F.when(F.get(chars, at + d) == c, F.lit(1 << (d + max_edits))).otherwise(0)
-                         for d in range(-max_edits, max_edits + 1)])
+    def moved(reached: Column, equal: Column) -> Column:
         now: list[Column] = []
         for edits in range(max_edits + 1):
             bits = reached[edits].bitwiseAND(equal)
@@ -170,6 +168,13 @@ def within_edits(a: Column, b: Column, max_edits: int, words: bool = False) -> C
             now.append(bits)
         return F.array(*now)
 
+    def step(chars: Column, reached: Column, c: Column, at: Column) -> Column:
+        equal = either(*[F.when(F.get(chars, at + d) == c, F.lit(1 << (d + max_edits))).otherwise(0)
+                         for d in range(-max_edits, max_edits + 1)])
+        # Once no place is in reach, none will be; otherwise the comparison is made once for all counts of edits.
+        return F.when(reached[max_edits] == 0, reached).otherwise(
+            F.transform(F.array(equal), lambda found: moved(reached, found))[0])
+
     start = F.array(*[F.lit(((1 << (edits + 1)) - 1) << max_edits) for edits in range(max_edits + 1)])
     places = lambda chars: F.aggregate(
         F.transform(split(b), lambda c, at: F.struct(c.alias("c"), at.alias("at"))), start,
