@@ -16,7 +16,7 @@ from labelsieve.llm.language import identify, learn_profiles
 from labelsieve.llm.line_duplicates import without_repeated_lines
 from labelsieve.llm.near_duplicates import near_duplicates
 from labelsieve.llm.packing import pack_texts
-from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
+from labelsieve.llm.quality_classifier import classify, stems_of_toxic_texts
 from labelsieve.llm.quality_rules import apply_rules, bucket_weights
 from labelsieve.llm.token_files import read_token_files, write_token_files
 from labelsieve.llm.web_archives import all_captures, read_records, write_archives
@@ -70,10 +70,10 @@ def document_languages(spark: SparkSession, tables_folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_folder: str) -> DataFrame:
     """The quality of every document: doc_id, quality (0 to 1) and good. Words
-    typical of texts labelled toxic count as insults."""
+    that start as those typical of texts labelled toxic count as insults."""
     docs = _table(spark, tables_folder, "documents").select("doc_id", "text")
-    learned = words_of_toxic_texts(docs, _table(spark, tables_folder, "labels"))
-    return classify(docs, insults={*INSULTS, *learned}).select("doc_id", "quality", "good")
+    stems = stems_of_toxic_texts(docs, _table(spark, tables_folder, "labels"))
+    return classify(docs, stems=stems).select("doc_id", "quality", "good")
 
 
 def token_files(spark: SparkSession, tables_folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -24,9 +24,12 @@ SAMPLE_ROWS = 20_000
 BUCKETS = 1 << 18
 LEAST_SCORE = 0.5
 
-# Toxic texts that a learned word needs, and their least share of the texts that use it.
+# Toxic texts that a learned stem needs, and their least share of the texts that use it
+# and one more, harmless one: a few texts prove little.
 LEAST_TEXTS = 5
-LEAST_SHARE = 0.9
+LEAST_SHARE = 0.8
+# Characters of a stem. Shorter ones start too many words; longer ones hardly occur in other forms.
+STEM_LENGTHS = range(4, 13)
 
 # English words that insult a person; a text that uses them is not wanted.
 INSULTS = [
@@ -51,33 +54,59 @@ class Statistics(NamedTuple):
     repeated_lines: np.ndarray
 
 
-def words_of_toxic_texts(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Lower-case words that almost only texts labelled toxic use, learned from
-    about ``SAMPLE_ROWS`` labelled documents chosen by a hash of their id.
+class Insults(NamedTuple):
+    """Words that insult a person, and stems that start such words, all in lower case."""
 
-    Takes ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic). A word needs
+    words: pa.Array
+    stems: pa.Array
+
+
+def stems_of_toxic_texts(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Word stems that almost only texts labelled toxic use, learned from about
+    ``SAMPLE_ROWS`` labelled documents chosen by a hash of their id. Unlike whole
+    words, stems also find the forms and compounds that no labelled text had.
+
+    Takes ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic). A stem needs
     ``LEAST_TEXTS`` toxic texts; texts that start their word hashes alike, as
-    copies do, count as one.
+    copies do, count as one. A stem covers all that start with it, and is drawn
+    out as far as all its toxic texts allow, so that it starts few other words.
     """
     rated = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     share = min(1.0, SAMPLE_ROWS / max(1, rated.count()))
     few = rated.where(F.pmod(F.xxhash64(F.lit("rated"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("toxic", "text")  # bounded by the sample
-    uses = texts.mapInArrow(_word_uses, "word string, alike long, toxic int").groupBy("word", "alike").agg(F.max("toxic").alias("toxic"))
-    counts = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    found = counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
-    return sorted(r.word for r in found.select("word").collect())
-
-
-def classify(docs: DataFrame, text_column: str = "text", insults: Iterable[str] = INSULTS) -> DataFrame:
+    stems = F.transform(F.sequence(F.lit(STEM_LENGTHS[0]), F.least(F.length("word"), F.lit(STEM_LENGTHS[-1]))), lambda n: F.substring("word", F.lit(1), n))
+    uses = (
+        texts.mapInArrow(_word_uses, "word string, alike long, toxic int").where(F.length("word") >= STEM_LENGTHS[0])
+        .select(F.explode(stems).alias("stem"), "alike", "toxic").groupBy("stem", "alike").agg(F.max("toxic").alias("toxic")))
+    counts = uses.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    found = counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("n") + 1)))
+    return _drawn_out({r.stem: r.toxic for r in found.select("stem", "toxic").collect()})
+
+
+def _drawn_out(stems: dict[str, int]) -> list[str]:
+    """The shortest ``stems``, each continued while one longer stem has as many texts."""
+    longer: dict[str, list[str]] = {}
+    for s in stems:
+        longer.setdefault(s[:-1], []).append(s)
+    shortest = [s for s in stems if not any(s[:n] in stems for n in range(STEM_LENGTHS[0], len(s)))]
+    for i, s in enumerate(shortest):
+        while len(same := [t for t in longer.get(s, []) if stems[t] == stems[s]]) == 1:
+            s = same[0]
+        shortest[i] = s
+    return sorted(shortest)
+
+
+def classify(docs: DataFrame, text_column: str = "text", insults: Iterable[str] = INSULTS,
+             stems: Iterable[str] = ()) -> DataFrame:
     """``docs`` with ``quality`` (probability of being good) and ``good`` (it is
     at least ``LEAST_SCORE``), which replace columns of those names.
 
     Statistics of votes cover all rows; the scorer is fitted on about
     ``SAMPLE_ROWS`` different texts at most, chosen by a hash. ``insults`` are
-    lower-case words. A null text, or one without words, has quality 0.
+    lower-case words; any word that starts with one of ``stems`` is one too. A null text, or one without words, has quality 0.
     """
-    insults = pa.array(sorted(insults), pa.string())
+    insults = Insults(pa.array(sorted(insults), pa.string()), pa.array(sorted(stems), pa.string()))
     docs = docs.drop("quality", "good")
     texts = docs.select(F.col(text_column).alias("text"))
     patterns = texts.mapInArrow(lambda b: _patterns(b, insults), "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
@@ -177,11 +206,19 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "alike", "toxic"]).filter(some)
 
 
-def _statistics(texts: pa.Array, insults: pa.Array) -> tuple[Words, Statistics]:
+def _insults(words: pa.Array, insults: Insults) -> np.ndarray:
+    found = pc.is_in(words, insults.words.cast(words.type))
+    for n in pc.unique(pc.utf8_length(insults.stems)).to_pylist():
+        # A start of n characters can only equal a stem of that length, or be a whole word that is a shorter one.
+        found = pc.or_(found, pc.is_in(pc.utf8_slice_codeunits(words, 0, n), insults.stems.cast(words.type)))
+    return found.to_numpy(zero_copy_only=False)
+
+
+def _statistics(texts: pa.Array, insults: Insults) -> tuple[Words, Statistics]:
     words = split_words(texts)
     bare = _bare(words)
     matches = lambda pattern: pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False).astype(np.int64)
-    insult = pc.is_in(pc.utf8_lower(bare), insults.cast(bare.type)).to_numpy(zero_copy_only=False).astype(np.int64)
+    insult = _insults(pc.utf8_lower(bare), insults).astype(np.int64)
     shouted = (pc.utf8_is_upper(bare).to_numpy(zero_copy_only=False) & (pc.utf8_length(bare).to_numpy() > 1)).astype(np.int64)
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts.to_pylist()]
     count = np.array([len(x) for x in lines])
@@ -195,7 +232,7 @@ def _votes(s: Statistics) -> np.ndarray:
     return sum(rule(s) * 3**j for j, rule in enumerate(RULES)).astype(np.int64)
 
 
-def _patterns(batches: Iterator[pa.RecordBatch], insults: pa.Array) -> Iterator[pa.RecordBatch]:
+def _patterns(batches: Iterator[pa.RecordBatch], insults: Insults) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         pattern, n = np.unique(_votes(_statistics(piece["text"], insults)[1]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pattern), pa.array(n)], names=["pattern", "n"])
@@ -215,7 +252,7 @@ def _features(words: Words, s: Statistics) -> tuple[np.ndarray, np.ndarray]:
     return (both & 0xFFFFFFFF).astype("<i4"), np.searchsorted(both, np.arange(len(size) + 1) << 32)
 
 
-def _features_and_patterns(batches: Iterator[pa.RecordBatch], insults: pa.Array) -> Iterator[pa.RecordBatch]:
+def _features_and_patterns(batches: Iterator[pa.RecordBatch], insults: Insults) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words, found = _statistics(piece["text"], insults)
         buckets, bounds = _features(words, found)

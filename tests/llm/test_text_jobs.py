@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,4 +205,33 @@ def test_classifier_tells_junk_from_prose(spark):
     assert quality_classifier.classify(spark.createDataFrame([], "text string")).collect() == []
     labelled = [(i, " ".join(rng.choices(words, k=30)) + (" vile" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(100)]
     df = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
-    assert quality_classifier.words_of_toxic_texts(df.drop("toxic"), df.select("doc_id", "toxic")) == ["vile"]
+    assert quality_classifier.stems_of_toxic_texts(df.drop("toxic"), df.select("doc_id", "toxic")) == ["vile"]
+
+
+def test_learned_stems_find_words_that_no_labelled_text_had(spark):
+    assert quality_classifier._drawn_out({"path": 9, "pathe": 9, "pathet": 9, "vile": 8, "vilel": 3, "vilen": 5}) == ["pathet", "vile"]
+    texts = ["vilest", "VILE-ness!", "evil", "vil", "pathetically", "path", "", None]
+    words, found = quality_classifier._statistics(pa.array(texts), quality_classifier.Insults(pa.array(["evil"]), pa.array(["pathet", "vile"])))
+    assert found.insults.tolist() == [1, 1, 1, 0, 1, 0, 0, 0]
+
+
+def test_estimated_accuracies_equal_a_direct_computation():
+    """Row by row instead of by counts of patterns, from the same start."""
+    rng = random.Random(7)
+    rows = [tuple(rng.choices([0, 1, 2], [3, 2, 1] if i % 3 else [1, 2, 6])[0] for _ in range(4)) for i in range(400)]
+    patterns = sorted(set(rows))
+    start = lambda v: 0.5 + 0.4 * ((v.count(2) > v.count(0)) - (v.count(2) < v.count(0)))
+    good = [start(r) for r in rows]
+    for _ in range(5):
+        share = {}
+        for label in (True, False):
+            weight = [g if label else 1 - g for g in good]
+            share[label] = [sum(weight) + 1]
+            for j in range(4):
+                votes = [sum(w for w, r in zip(weight, rows) if r[j] == v) + 0.1 for v in range(3)]
+                share[label].append([v / sum(votes) for v in votes])
+        likely = lambda r, label: share[label][0] * np.prod([share[label][j + 1][v] for j, v in enumerate(r)])
+        good = [likely(r, True) / (likely(r, True) + likely(r, False)) for r in rows]
+    got = quality_classifier.good_probability(np.array(patterns), np.array([float(rows.count(p)) for p in patterns]), rounds=5)
+    expected = dict(zip(rows, good))
+    assert np.allclose(got, [expected[p] for p in patterns])
