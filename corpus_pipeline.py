@@ -15,7 +15,7 @@ from labelsieve.llm.language import UNKNOWN, identify, learn_profiles
 from labelsieve.llm.line_duplicates import without_repeated_lines
 from labelsieve.llm.near_duplicates import near_duplicates
 from labelsieve.llm.packing import pack_texts
-from labelsieve.llm.quality_classifier import INSULTS, classify, words_of_toxic_texts
+from labelsieve.llm.quality_classifier import classify, stems_of_toxic_texts
 from labelsieve.llm.worktables import WorkTables
 
 # Texts whose letters fit no known language better than this are rejected.
@@ -41,8 +41,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_folder: str) ->
 def good_quality(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
     labels = spark.read.parquet(f"{tables_folder}/labels.parquet")
-    insults = {*INSULTS, *words_of_toxic_texts(docs, labels)}
-    return _given_back(classify(_apart(docs), "own_text", insults).where("good"), docs)
+    named = classify(_apart(docs), "own_text", stems=stems_of_toxic_texts(docs, labels))
+    return _given_back(named.where("good"), docs)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
