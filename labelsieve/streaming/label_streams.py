@@ -20,6 +20,10 @@ from labelsieve.operators import stats
 from labelsieve.sources.tables import LABEL_COLUMNS
 from labelsieve.workspace import path_exists
 
+# The CSV ingest's state holds names and headers only. Each micro-batch opens every
+# partition of it, and each of those tasks reports on all partitions to Spark's driver.
+NAME_STATE_PARTITIONS = 16
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -142,7 +146,8 @@ def start_csv_file_ingest(
     file_id, header). File and manifest row may come in either order: the one
     that comes first waits in the query's state, which holds names and headers,
     never records. A file whose manifest row is logged again is not read again. Each micro-batch writes its own ``batch_id=<n>`` folder, so
-    a batch that runs again replaces only itself.
+    a batch that runs again replaces only itself. The state has few partitions,
+    whatever the session's shuffles use; a checkpoint keeps the number it began with.
     """
     arrived = (
         spark.readStream.format("binaryFile")
@@ -185,4 +190,10 @@ def start_csv_file_ingest(
         )
 
     writer = ready.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(ingest)
-    return _trigger(writer, available_now, interval).start()
+    # A query copies the session's settings when it starts; the reads and writes of ``ingest`` keep the session's own.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), NAME_STATE_PARTITIONS))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
