@@ -1,12 +1,13 @@
 """Near-duplicate lines across documents, in DataFrame expressions.
 
 A near copy differs in ``MAX_EDITS`` characters at most, or in one word of any
-length. Two lines within so many edits share a piece: cut the shorter one into one
-segment more than there can be edits, and at least one of them lies unchanged in
-the longer, near its own place. Lines are indexed by their length and segments,
-and look up the substrings that could be a segment of an equal or shorter line.
-Lines that meet are compared by a bit-parallel edit distance within a band.
-Both steps run over characters and once more over words.
+length. Cut a line into one segment more than there can be edits: at least one
+segment then lies unchanged in a near copy, with no more edits on its left than
+segments, and no more on its right. Segments of the first half are therefore looked
+for near their place from the start, the others near their place from the end.
+Lines of similar length use segments of the same size, so that they need no search
+for each length. Lines that share a segment are compared. Both steps run over
+characters and once more over words.
 """
 
 from __future__ import annotations
@@ -63,52 +64,71 @@ def words_of(text: Column) -> Column:
     return F.when(odd, F.split(F.trim(text), r"\s+")).otherwise(F.split(F.trim(text), " "))
 
 
-def segment_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """Where a line may hold a segment of an equal or shorter line: how much shorter
-    that one is, the segment's number, and by how much edits before it shift it."""
-    places = []
-    for shorter in range(max_edits + 1):
-        for i in range(max_edits + 1):
-            # Edits before a segment shift it, and those after it bound how far.
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                places.append((shorter, i, shift))
-    return places
+def shortest_alike(length: Column, max_edits: int, words: bool = False) -> Column:
+    """The classes of length in which a line can meet its near copies, each named by the
+    shortest length in it: that of the line and, if another, that of ``max_edits`` less."""
+    least, width = (LEAST_WORDS, 2) if words else (LEAST_CHARACTERS, 8)
+
+    def shortest(n: Column) -> Column:
+        wide = F.when(n < least + 16 * width, width).otherwise(4 * width)
+        return (least + F.floor((n - least) / wide) * wide).cast("int")
 
+    return F.array_distinct(F.array(shortest(length), shortest(length - max_edits)))
 
-def segment_key(text: Column, length: Column, place: tuple[Column, Column, Column], max_edits: int, words: bool = False) -> Column:
-    """The key of what stands at one of the ``segment_places``. ``text`` is ``wide``
-    or, with ``words``, an array of words, of which an edit changes one."""
-    parts = max_edits + 1
-    shorter, i, shift = place
-    own = length - shorter
-    base, extra = F.floor(own / parts).cast("int"), own % parts - (parts - i)  # the last segments are the longer ones
-    start, size = 1 + i * base + F.greatest(extra, F.lit(0)), base + (extra >= 0).cast("int")
-    at = F.greatest(start + shift, F.lit(1))
-    return F.xxhash64(own, i, F.slice(text, at, size) if words else F.substring(text, 4 * at - 3, 4 * size))
+
+def segment_places(max_edits: int) -> list[tuple[int, int, int, int, int]]:
+    """Where a line may hold a segment of a near copy: the segment's number, whether its
+    place counts from the end, how many segments and how many characters more lie between
+    it and that end, and the characters that all segments leave free to shift."""
+    slack = [min(i, max_edits - i) for i in range(max_edits + 1)]
+    places = []
+    for i, free in enumerate(slack):
+        from_end = i > max_edits - i
+        before = slack[i + 1 :] if from_end else slack[:i]
+        # Both lines give free + 1 pieces, so that one of each meets at any shift up to ``free``.
+        places += [(i, int(from_end), len(before), sum(before) + shift, sum(slack)) for shift in range(free + 1)]
+    return places
 
 
-def wide(text: Column) -> Column:
-    """Four bytes for each character, so that one is found by its number without reading those before."""
-    return F.encode(text, "UTF-32")
+def segment_key(text: Column, length: Column, shortest: Column, place: tuple[Column, ...], max_edits: int, words: bool = False) -> Column:
+    """The key of what stands at one of the ``segment_places``, in a class of
+    ``shortest_alike``. ``text`` is a string or, with ``words``, an array of words, of which an edit changes one."""
+    i, from_end, segments, more, slack = place
+    size = F.greatest(F.floor((shortest - slack) / (max_edits + 1)).cast("int"), F.lit(0))
+    skipped = segments * size + more
+    at = F.greatest(F.when(from_end == 1, length - skipped - size).otherwise(skipped) + 1, F.lit(1))
+    return F.xxhash64(shortest, i, F.slice(text, at, size) if words else F.substring(text, at, size))
 
 
 def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Column]:
-    """All keys of a line; two lines within ``max_edits`` share one."""
+    """All keys of a line, some twice; two lines within ``max_edits`` share one."""
     length = F.size(text) if words else F.length(text)
-    return [segment_key(text if words else wide(text), length, tuple(F.lit(x) for x in place), max_edits, words) for place in segment_places(max_edits)]
+    classes = shortest_alike(length, max_edits, words)
+    return [segment_key(text, length, F.element_at(classes, end), tuple(F.lit(x) for x in place), max_edits, words)
+            for end in (1, -1) for place in segment_places(max_edits)]
 
 
 def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
     """``lines`` (text and others) once for each ``key`` of their characters and, if they
     have enough, of their words. Places are spread over rows first: one short
     expression then makes all keys, which Spark compiles far better than one for each."""
-    place = lambda words, p: F.struct(F.lit(words).alias("of_words"), *[F.lit(x).alias(n) for x, n in zip(p, ("shorter", "segment", "shift"))])
-    places = [place(False, p) for p in segment_places(max_edits)] + [place(True, p) for p in segment_places(MAX_WORD_EDITS)]
-    measured = lines.withColumns({"_length": F.length("text"), "_wide": wide(F.col("text")), "_words": words_of(F.col("text"))}).withColumn("_place", F.explode(F.array(*places)))
-    at = tuple(F.col(f"_place.{n}") for n in ("shorter", "segment", "shift"))
-    key = F.when(F.col("_place.of_words"), segment_key(F.col("_words"), F.size("_words"), at, MAX_WORD_EDITS, words=True)).otherwise(
-        segment_key(F.col("_wide"), F.col("_length"), at, max_edits))
-    return measured.where(~F.col("_place.of_words") | (F.size("_words") >= LEAST_WORDS)).select(*lines.columns, key.alias("key"))
+    names = ("segment", "from_end", "segments", "more", "slack")
+
+    def places(words: bool, edits: int, length: Column) -> Column:
+        each = F.array(*[F.struct(F.lit(words).alias("of_words"), *[F.lit(x).alias(n) for x, n in zip(p, names)]) for p in segment_places(edits)])
+        return F.transform(shortest_alike(length, edits, words), lambda n: F.struct(n.alias("shortest"), each.alias("places")))
+
+    measured = lines.withColumns({"_length": F.length("text"), "_words": words_of(F.col("text"))})
+    of_words = F.when(F.size("_words") >= LEAST_WORDS, places(True, MAX_WORD_EDITS, F.size("_words"))).otherwise(F.array())
+    spread = (
+        measured.withColumn("_class", F.explode(F.concat(places(False, max_edits, F.col("_length")), of_words)))
+        # No line is shorter than the least length, so none waits in a class below it.
+        .where(F.col("_class.shortest") >= F.when(F.col("_class.places")[0].of_words, LEAST_WORDS).otherwise(LEAST_CHARACTERS))
+        .withColumn("_place", F.explode("_class.places")))
+    at, shortest = tuple(F.col(f"_place.{n}") for n in names), F.col("_class.shortest")
+    key = F.when(F.col("_place.of_words"), segment_key(F.col("_words"), F.size("_words"), shortest, at, MAX_WORD_EDITS, words=True)).otherwise(
+        segment_key(F.col("text"), F.col("_length"), shortest, at, max_edits))
+    return spread.select(*lines.columns, key.alias("key"))
 
 
 def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFrame:
@@ -135,7 +155,7 @@ def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFr
         & (((F.bit_count(F.col("late.letters").bitwiseXOR(F.col("early.letters"))) <= 2 * max_edits)
             & within_edits(F.col("late.text"), F.col("early.text"), max_edits))
            | ((F.least(F.size("late.words"), F.size("early.words")) >= LEAST_WORDS)
-              & within_edits(F.col("late.words"), F.col("early.words"), MAX_WORD_EDITS, words=True))),
+              & within_one_word(F.col("late.words"), F.col("early.words")))),
         "left_semi").select("line").distinct()
 
 
@@ -145,41 +165,15 @@ def letter_parity(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
 
 
-def within_edits(a: Column, b: Column, max_edits: int, words: bool = False) -> Column:
-    """Whether at most ``max_edits`` insertions, deletions and substitutions lead
-    from a to b: of characters or, with ``words``, of entries of two arrays.
+def within_edits(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether at most ``max_edits`` insertions, deletions and substitutions of characters lead from a to b."""
+    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (F.levenshtein(a, b, max_edits) >= 0)
 
-    After each character of b, a number for every count of edits holds one bit
-    for each place in a that can be reached, from ``max_edits`` places behind to
-    as many ahead; all places move on at once.
-    """
-    count, split = (F.size, lambda x: x) if words else (F.length, lambda x: F.split(x, ""))
-    band = (1 << (2 * max_edits + 1)) - 1
-    shift = lambda name, bits: F.call_function(name, bits, F.lit(1))
-    either = lambda *bits: reduce(Column.bitwiseOR, bits)
-
-    def moved(reached: Column, equal: Column) -> Column:
-        now: list[Column] = []
-        for edits in range(max_edits + 1):
-            bits = reached[edits].bitwiseAND(equal)
-            if edits:
-                before = reached[edits - 1]
-                bits = either(bits, before, shift("shiftright", before), shift("shiftleft", now[-1])).bitwiseAND(F.lit(band))
-            now.append(bits)
-        return F.array(*now)
-
-    def step(chars: Column, reached: Column, c: Column, at: Column) -> Column:
-        equal = either(*[F.when(F.get(chars, at + d) == c, F.lit(1 << (d + max_edits))).otherwise(0)
-                         for d in range(-max_edits, max_edits + 1)])
-        # Once no place is in reach, none will be; otherwise the comparison is made once for all counts of edits.
-        return F.when(reached[max_edits] == 0, reached).otherwise(
-            F.transform(F.array(equal), lambda found: moved(reached, found))[0])
-
-    start = F.array(*[F.lit(((1 << (edits + 1)) - 1) << max_edits) for edits in range(max_edits + 1)])
-    places = lambda chars: F.aggregate(
-        F.transform(split(b), lambda c, at: F.struct(c.alias("c"), at.alias("at"))), start,
-        lambda reached, x: step(chars, reached, x.c, x.at))
-    end = count(a) - count(b)
-    last = F.transform(F.array(split(a)), places)[0][max_edits]
-    bit = F.call_function("shiftright", last, F.greatest(end + max_edits, F.lit(0))).bitwiseAND(F.lit(1))
-    return (F.abs(end) <= max_edits) & (bit == 1)
+
+def within_one_word(a: Column, b: Column) -> Column:
+    """Whether two arrays of words are equal but for one word, changed, added or left out:
+    behind the first place where they differ, the rest must be equal."""
+    longer = F.size(a) - F.size(b)
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
+    rest = lambda words, skip: F.slice(words, differs + F.when(skip, 1).otherwise(0), F.size(words) + 1)
+    return (F.abs(longer) <= 1) & ((differs == 0) | (rest(a, longer >= 0) == rest(b, longer <= 0)))

@@ -70,6 +70,27 @@ def test_edit_test_and_segments_lose_no_pair(spark, limit):
         assert not r.near or (r.met and r.flips <= 2 * limit), r
 
 
+def test_words_and_their_segments_lose_no_pair_and_stay_few(spark):
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(300):
+        a = rng.choices("abc", k=rng.randint(6, 60))
+        b = list(a)
+        for _ in range(rng.randint(0, 2)):
+            i = rng.randrange(len(b))
+            b[i : i + 1] = rng.choice([[], ["x"], [b[i], "a"]])
+        pairs.append((a, b))
+    keys = lambda c: F.array(*line_duplicates.segment_keys(F.col(c), 1, words=True))
+    rows = spark.createDataFrame(pairs, "a array<string>, b array<string>").select(
+        "a", "b", line_duplicates.within_one_word(F.col("a"), F.col("b")).alias("near"), F.arrays_overlap(keys("a"), keys("b")).alias("met")).collect()
+    for r in rows:
+        assert r.near == (edits(r.a, r.b) <= 1), r
+        assert not r.near or r.met, r
+    # The table of keys is the largest one that the search for copies moves.
+    lines = spark.createDataFrame([(" ".join(rng.choices(["red", "green", "blue"], k=40)),) for _ in range(50)], "text string")
+    assert line_duplicates._keyed(lines, 3).count() <= 50 * 16
+
+
 def near_copy(a, b):
     words = a.split(), b.split()
     return edits(a, b) <= 3 or min(map(len, words)) >= 6 and edits(*words) <= 1
