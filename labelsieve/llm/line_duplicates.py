@@ -51,7 +51,8 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         F.coalesce("near", F.lit(False)) | (F.struct("doc", "place") != F.col("first")))
     removed = later.distinct().groupBy(F.col("doc.row").alias("_removed_row")).agg(F.sort_array(F.collect_list("place")).alias("removed_lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines"))
-    joined = docs.join(removed, F.col("_row") == F.col("_removed_row"), "left").withColumn("_lines", F.split(text_column, "\n"))
+    # Only the places are held in memory, so that texts stay unsorted.
+    joined = docs.join(removed.hint("shuffle_hash"), F.col("_row") == F.col("_removed_row"), "left").withColumn("_lines", F.split(text_column, "\n"))
     text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n"))
     return joined.withColumn(text_column, text).withColumn(
@@ -97,7 +98,11 @@ def segment_key(text: Column, length: Column, shortest: Column, place: tuple[Col
     size = F.greatest(F.floor((shortest - slack) / (max_edits + 1)).cast("int"), F.lit(0))
     skipped = segments * size + more
     at = F.greatest(F.when(from_end == 1, length - skipped - size).otherwise(skipped) + 1, F.lit(1))
-    return F.xxhash64(shortest, i, F.slice(text, at, size) if words else F.substring(text, at, size))
+    if words:
+        return F.xxhash64(shortest, i, F.slice(text, at, size))
+    # With one byte for each character, the segment's place need not be counted out from the start.
+    plain = F.octet_length(text) == length
+    return F.xxhash64(shortest, i, F.when(plain, F.substring(text.cast("binary"), at, size)).otherwise(F.substring(text, at, size).cast("binary")))
 
 
 def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Column]:
@@ -111,30 +116,32 @@ def segment_keys(text: Column, max_edits: int, words: bool = False) -> list[Colu
 def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
     """``lines`` (text and others) once for each ``key`` of their characters and, if they
     have enough, of their words. Places are spread over rows first: one short
-    expression then makes all keys, which Spark compiles far better than one for each."""
-    names = ("segment", "from_end", "segments", "more", "slack")
-
-    def places(words: bool, edits: int, length: Column) -> Column:
-        each = F.array(*[F.struct(F.lit(words).alias("of_words"), *[F.lit(x).alias(n) for x, n in zip(p, names)]) for p in segment_places(edits)])
-        return F.transform(shortest_alike(length, edits, words), lambda n: F.struct(n.alias("shortest"), each.alias("places")))
-
-    measured = lines.withColumns({"_length": F.length("text"), "_words": words_of(F.col("text"))})
-    of_words = F.when(F.size("_words") >= LEAST_WORDS, places(True, MAX_WORD_EDITS, F.size("_words"))).otherwise(F.array())
+    expression then makes all keys, which Spark compiles far better than one for each.
+    The places are the same for all lines, so that this loop is compiled too and copies no text."""
+    names = ("of_words", "nth_class", "segment", "from_end", "segments", "more", "slack")
+    places = F.array(*[
+        F.struct(*[F.lit(x).alias(name) for x, name in zip((words, nth, *place), names)])
+        for words, edits in ((False, max_edits), (True, MAX_WORD_EDITS)) for nth in (0, 1) for place in segment_places(edits)])
+    measured = (
+        lines.withColumns({"_length": F.length("text"), "_words": words_of(F.col("text"))})
+        .withColumns({"_classes": shortest_alike(F.col("_length"), max_edits),
+                      "_word_classes": shortest_alike(F.size("_words"), MAX_WORD_EDITS, words=True)}))
+    of_words, nth, *at = [F.col(f"_place.{name}") for name in names]
+    shortest = F.col("_shortest")
     spread = (
-        measured.withColumn("_class", F.explode(F.concat(places(False, max_edits, F.col("_length")), of_words)))
+        measured.withColumn("_place", F.explode(places))
+        .withColumn("_shortest", F.when(of_words, F.get("_word_classes", nth)).otherwise(F.get("_classes", nth)))
         # No line is shorter than the least length, so none waits in a class below it.
-        .where(F.col("_class.shortest") >= F.when(F.col("_class.places")[0].of_words, LEAST_WORDS).otherwise(LEAST_CHARACTERS))
-        .withColumn("_place", F.explode("_class.places")))
-    at, shortest = tuple(F.col(f"_place.{n}") for n in names), F.col("_class.shortest")
-    key = F.when(F.col("_place.of_words"), segment_key(F.col("_words"), F.size("_words"), shortest, at, MAX_WORD_EDITS, words=True)).otherwise(
+        .where(shortest >= F.when(of_words, LEAST_WORDS).otherwise(LEAST_CHARACTERS)))
+    key = F.when(of_words, segment_key(F.col("_words"), F.size("_words"), shortest, at, MAX_WORD_EDITS, words=True)).otherwise(
         segment_key(F.col("text"), F.col("_length"), shortest, at, max_edits))
     return spread.select(*lines.columns, key.alias("key"))
 
 
 def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFrame:
     """The lines that are near copies of another line that first stands earlier."""
-    # Eight bytes of the line's digest are enough to tell that different lines meet.
-    short = lines.withColumn("short", F.xxhash64("line"))
+    # Eight bytes are enough to tell that different lines meet.
+    short = lines.withColumn("short", F.xxhash64("text"))
     keyed = _keyed(short.select("short", "text"), max_edits).select("short", "key")
     ends = keyed.groupBy("key").agg(F.min("short").alias("low"), F.max("short").alias("high"))
     shared = tables.keep(ends.where("low != high").select("key"), "shared-keys")
@@ -150,7 +157,8 @@ def _near_copies(lines: DataFrame, max_edits: int, tables: WorkTables) -> DataFr
     late, early = each.alias("late"), each.alias("early")
     return late.join(
         early,
-        (F.col("late.key") == F.col("early.key")) & (F.col("early.first") < F.col("late.first"))
+        # Naming the line on both sides makes them the same table, which is then dealt out once.
+        (F.col("late.key") == F.col("early.key")) & (F.col("early.line") != F.col("late.line")) & (F.col("early.first") < F.col("late.first"))
         & (F.col("late.key") == F.array_min(F.array_intersect(F.col("late.keys"), F.col("early.keys"))))
         & (((F.bit_count(F.col("late.letters").bitwiseXOR(F.col("early.letters"))) <= 2 * max_edits)
             & within_edits(F.col("late.text"), F.col("early.text"), max_edits))

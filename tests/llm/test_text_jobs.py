@@ -91,6 +91,26 @@ def test_words_and_their_segments_lose_no_pair_and_stay_few(spark):
     assert line_duplicates._keyed(lines, 3).count() <= 50 * 16
 
 
+def test_keys_of_lines_are_made_in_compiled_loops(spark):
+    # A loop that Spark interprets copies the whole line, and its words, for each class of length.
+    lines = spark.createDataFrame([("one line of text that is long enough for keys",)], "text string")
+    plan = line_duplicates._keyed(lines, 3)._jdf.queryExecution().executedPlan().toString().splitlines()
+    loops = [x for x in plan if "Generate explode" in x]
+    assert loops and all("*(" in x.split("Generate")[0] for x in loops), loops
+
+
+def test_white_space_between_words_makes_no_other_keys(spark):
+    texts = ["a  committee\twill meet \v again on Monday to vote ", " a committee will meet again on Monday to vote"]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    words = [r.w for r in lines.select(line_duplicates.words_of(F.col("text")).alias("w")).collect()]
+    assert words == [t.split() for t in texts]
+    keys = {}
+    # At no edits of characters, a line has one key of its whole text; the others are of its words.
+    for r in line_duplicates._keyed(lines, 0).collect():
+        keys.setdefault(r.id, set()).add(r.key)
+    assert len(keys[0] & keys[1]) == len(keys[0]) - 1 > 0
+
+
 def near_copy(a, b):
     words = a.split(), b.split()
     return edits(a, b) <= 3 or min(map(len, words)) >= 6 and edits(*words) <= 1
